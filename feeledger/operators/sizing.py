@@ -1,0 +1,23 @@
+"""Broadcast only what is proven small.
+
+A side is broadcast when a bounded probe shows it has at most ``max_rows``
+rows; otherwise it is returned unchanged and the join stays a shuffle join
+(AQE may still switch it to broadcast from runtime statistics).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides up to this many rows are broadcast.
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    return F.broadcast(df) if fits(df, max_rows) else df
