@@ -23,17 +23,33 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _canon(v):
+    """Canonical text for a non-numeric cell, equal across pandas, Arrow and DuckDB types."""
+    if v is None:
+        return "None"
+    if isinstance(v, float) and np.isnan(v):
+        return "None"
+    if v is pd.NaT:
+        return "None"
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return "[" + ", ".join(_canon(x) for x in list(v)) + "]"
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, float):
+        return repr(round(v, 6))
+    if isinstance(v, (pd.Timestamp,)) or hasattr(v, "isoformat"):
+        return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S")
+    return str(v)
+
+
 def _norm(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
     out = df[cols].copy()
     for c in cols:
         s = out[c]
-        if s.dtype == object:
-            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
         if pd.api.types.is_datetime64_any_dtype(s):
-            out[c] = pd.to_datetime(s).dt.strftime("%Y-%m-%d %H:%M:%S")
-        elif s.dtype == object and len(s.dropna()) and hasattr(s.dropna().iloc[0], "isoformat"):
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v))
-                           else pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S"))
+            out[c] = pd.to_datetime(s).map(_canon)
+        elif s.dtype == object:
+            out[c] = s.map(_canon)
     return out
 
 
