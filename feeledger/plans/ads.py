@@ -49,6 +49,11 @@ FROM valid WHERE campaign_type = 'BANNER_LISTING' GROUP BY ALL
 """
 
 
+ADS_KEYWORD_STREAM_SQL = f"""WITH k AS ({ADS_KEYWORD_DAILY_SQL})
+SELECT day, advertiser, keyword, match_type, campaign_id, impressions, clicks, budget_consumed, direct_sales FROM k
+"""
+
+
 def ad_day(c="date_ist") -> Column:
     return ist_day(c)
 

@@ -283,3 +283,22 @@ def run_prn_monthly(spark, data_dir):
 def run_recall_fee_estimate_monthly(spark, data_dir):
     return recall_fee_estimate_monthly(load_recall_lines(spark, data_dir),
                                        read_table(spark, data_dir, "contract_master"))
+
+
+def recall_month_total(month: DataFrame) -> DataFrame:
+    """Per month: totals, charged manufacturers and items, and the effective rate."""
+    charged = F.col("qty_charged") > 0
+    return month.groupBy("month").agg(
+        F.min("month_date").alias("month_date"), F.round(F.sum("fee"), 2).alias("fee"), F.sum("qty").alias("qty"),
+        F.sum("qty_charged").alias("qty_charged"), F.sum("qty_unrated").alias("qty_unrated"),
+        F.sum("lines").alias("lines"), F.sum("lines_charged").alias("lines_charged"),
+        F.countDistinct(F.when(charged, F.col("mfr_id"))).alias("mfrs_charged"),
+        F.countDistinct(F.when(charged, F.col("item_id"))).alias("items_charged"),
+        F.round(F.try_divide(F.sum("fee"), F.sum("qty_charged")), 2).alias("rate_eff"))
+
+
+def recall_rate(lines: DataFrame) -> DataFrame:
+    """Rate histogram over kept lines: rates are grouping keys, never summed."""
+    return (lines.where(~F.col("excluded")).groupBy(F.col("rate_contract").alias("rate"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"),
+                 F.round(F.sum("fee"), 2).alias("fee"), F.countDistinct("contract_id").alias("contracts")))

@@ -71,3 +71,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for a job's written tables: the session's checkpoint folder.
+
+    Only a single-machine session (master ``local``) without one falls back
+    to a fresh temporary folder; on a cluster the setting is required.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        return tempfile.mkdtemp(prefix="feeledger-")
+    raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their tables")
