@@ -61,8 +61,11 @@ def build_sat(spark, data_dir, out_dir) -> SectionResult:
     master = spark.read.parquet(master_path) if exists(spark, master_path) else \
         cities.city_master(_read(spark, data_dir, "sat_cities"))
     fee = _read(spark, data_dir, "fee_actuals")
-    write_table(cities.fee_lines_wide(fee, master), out_dir, "fee_lines", partition_by=["day"])
-    lines = spark.read.parquet(f"{out_dir}/fee_lines")
+    # Month partitions, days clustered inside them: month rollups read whole
+    # partitions and day ranges prune on the row-group statistics of ``day``.
+    wide = cities.fee_lines_wide(fee, master).withColumn("month_date", F.trunc("day", "month"))
+    write_table(wide.sortWithinPartitions("month_date", "day"), out_dir, "fee_lines", partition_by=["month_date"])
+    lines = spark.read.parquet(f"{out_dir}/fee_lines").drop("month_date")
     tables = {
         "sat_cube": satellite.satellite_cube(lines),
         "sat_daily": satellite.satellite_daily(lines),
@@ -293,12 +296,14 @@ def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_section_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build everything, then rebuild the recall section alone; returns every
-    section's notes and figures, so the untouched sections can be compared."""
+    """Build the cities, contracts and recall sections, then rebuild recall
+    alone; returns every section's notes and figures, so the untouched
+    sections can be compared with the first build."""
     from feeledger.session import work_root
     import uuid
     out = f"{work_root(spark)}/build-{uuid.uuid4().hex[:10]}"
-    full_build(spark, data_dir, out)
+    for section in ("cities", "contracts", "recall"):
+        rebuild(spark, data_dir, out, section)
     rebuild(spark, data_dir, out, "recall")
     notes = spark.read.parquet(f"{out}/_notes").select(
         "section", F.lit("note").alias("kind"), F.col("label").alias("key"), F.col("note").alias("value"))

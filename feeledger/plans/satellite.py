@@ -70,29 +70,23 @@ LEFT JOIN di ON c.variant_id IS NOT DISTINCT FROM di.variant_id
 def satellite_cube(lines: DataFrame) -> DataFrame:
     """Monthly cube at month x city x manufacturer x item with per-key labels.
 
-    One pass over the fact: the grain aggregate also carries partial label
-    aggregates (min/max per group); the per-key dimensions are then rolled up
-    from the much smaller cube rather than rescanning the fact, and joined back
-    null-safely so NULL keys keep their own labels.
+    Numbers are aggregated at the cube grain with hash aggregation only (no
+    text in the aggregation buffer); the labels are per-key dimensions
+    aggregated separately over the few label columns and joined back
+    null-safely, so NULL keys keep their own labels. The dimensions are
+    small (cities, manufacturers, items) and AQE broadcasts them.
     """
-    grain = (_month(lines).groupBy("month_date", "city_key", "mfr_id", "variant_id")
-             .agg(F.sum("fee").alias("_fee"), F.sum("net_qty_sold").alias("net_qty"),
-                  F.sum("qty_sold").alias("qty_sold"), F.sum("qty_returned").alias("qty_returned"),
-                  F.count(F.lit(1)).alias("n_rows"),
-                  F.min("city_raw").alias("_city"), F.max("is_satellite").alias("_sat"),
-                  F.max("distance_km").alias("_dist"), F.min("mfr").alias("_mfr"),
-                  F.max("contract_state").alias("_state"), F.min("item_name").alias("_item"),
-                  F.max("variant_mrp").alias("_mrp"), F.max("mrp_threshold").alias("_thr"),
-                  F.max("bucket").alias("_bucket"), F.max("product_type").alias("_ptype")))
-    dc = grain.groupBy("city_key").agg(F.min("_city").alias("city"), F.max("_sat").alias("is_satellite"),
-                                       F.max("_dist").alias("distance_km"))
-    dm = grain.groupBy("mfr_id").agg(F.min("_mfr").alias("mfr"), F.max("_state").alias("contract_state"))
-    di = grain.groupBy("variant_id").agg(
-        F.min("_item").alias("item_name"), F.max("_mrp").alias("variant_mrp"),
-        F.max("_thr").alias("mrp_threshold"), F.max("_bucket").alias("bucket"),
-        F.max("_ptype").alias("product_type"))
-    cube = grain.select("month_date", "city_key", "mfr_id", "variant_id",
-                        F.round("_fee", 2).alias("fee"), "net_qty", "qty_sold", "qty_returned", "n_rows")
+    cube = (_month(lines).groupBy("month_date", "city_key", "mfr_id", "variant_id")
+            .agg(F.round(F.sum("fee"), 2).alias("fee"), F.sum("net_qty_sold").alias("net_qty"),
+                 F.sum("qty_sold").alias("qty_sold"), F.sum("qty_returned").alias("qty_returned"),
+                 F.count(F.lit(1)).alias("n_rows")))
+    dc = lines.groupBy("city_key").agg(F.min("city_raw").alias("city"), F.max("is_satellite").alias("is_satellite"),
+                                       F.max("distance_km").alias("distance_km"))
+    dm = lines.groupBy("mfr_id").agg(F.min("mfr").alias("mfr"), F.max("contract_state").alias("contract_state"))
+    di = lines.groupBy("variant_id").agg(
+        F.min("item_name").alias("item_name"), F.max("variant_mrp").alias("variant_mrp"),
+        F.max("mrp_threshold").alias("mrp_threshold"), F.max("bucket").alias("bucket"),
+        F.max("product_type").alias("product_type"))
     out = null_safe_join(cube, dc, ["city_key"])
     out = null_safe_join(out, dm, ["mfr_id"])
     out = null_safe_join(out, di, ["variant_id"])
@@ -309,7 +303,7 @@ def run_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_month(load_lines(spark, data_dir))
 
 
-def city_month_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def city_month_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimates of the distinct counts: one small sketch per group
     instead of the exact per-value shuffle; fee stays exact."""
     return (_month(lines).groupBy("month_date", "city_key")

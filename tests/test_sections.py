@@ -80,3 +80,27 @@ def test_city_flags_laws(spark, sf_dir):
 def test_grain_law(spark, sf_dir):
     r = quality.run_fee_grain_duplicates(spark, sf_dir).first()
     assert (r.extra_rows == 0) == (r.dup_grains == 0)
+
+
+def test_section_rebuild_leaves_other_sections(spark, sf_dir, scratch):
+    from feeledger.plans import build
+    out = scratch + "/b"
+    for s in ("cities", "contracts", "recall"):
+        build.rebuild(spark, sf_dir, out, s)
+    before = spark.read.parquet(out + "/_kpis").toPandas().sort_values(["section", "key"]).reset_index(drop=True)
+    build.rebuild(spark, sf_dir, out, "recall")
+    after = spark.read.parquet(out + "/_kpis").toPandas().sort_values(["section", "key"]).reset_index(drop=True)
+    assert before.equals(after)
+    assert set(after.section) == {"cities", "contracts", "recall"}
+
+
+def test_missing_optional_dataset_is_a_note(spark, tiny_dir, scratch):
+    import shutil
+    from feeledger.plans import build
+    data = scratch + "/in"
+    import os
+    os.makedirs(data)
+    for t in ("fee_actuals", "sat_cities"):
+        shutil.copy(f"{tiny_dir}/{t}.parquet", data)
+    notes = build.rebuild(spark, data, scratch + "/out", "recall").collect()
+    assert len(notes) == 1 and "recall_parts" in notes[0].note
