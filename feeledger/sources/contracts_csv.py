@@ -1,0 +1,37 @@
+"""The contract export as CSV: every column read as text, a fixed rename
+map, one dropped column, three date columns parsed, and legacy columns added
+as NULL so later steps see one schema."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Export headers that differ from the table's column names.
+RENAMES = {
+    "Contract ID": "contract_id", "Manufacturer ID": "manufacturer_id", "Manufacturer": "manufacturer",
+    "Contract State": "contract_state", "Execution Date": "execution_date", "Effective Date": "effective_date",
+    "Updated At": "updated_at",
+}
+DROPPED = ("Unnamed: 0",)
+DATE_COLUMNS = ("execution_date", "effective_date", "updated_at")
+LEGACY_COLUMNS = ("rtv_days_max", "credit_days_brand_fund")
+
+
+def load_contract_csv(spark: SparkSession, path: str) -> DataFrame:
+    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True) \
+        .option("escape", '"').csv(path)
+    for c in raw.columns:
+        clean = c.replace("﻿", "").strip()
+        raw = raw.withColumnRenamed(c, RENAMES.get(clean, clean))
+    raw = raw.drop(*[c for c in DROPPED if c in raw.columns])
+    for c in DATE_COLUMNS:
+        if c in raw.columns:
+            raw = raw.withColumn(c, F.coalesce(F.try_to_timestamp(F.trim(c)),
+                                               F.try_to_timestamp(F.trim(c), F.lit("yyyy-MM-dd HH:mm:ss")),
+                                               F.try_to_timestamp(F.trim(c), F.lit("dd/MM/yyyy")))
+                                 .cast("timestamp_ntz"))
+    for c in LEGACY_COLUMNS:
+        if c not in raw.columns:
+            raw = raw.withColumn(c, F.lit(None).cast("string"))
+    return raw
