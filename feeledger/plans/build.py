@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feeledger.operators.notes import empty_notes, note_rows, union_notes
 from feeledger.plans import (cities, contracts, defects, kam, kpis, quality, recall, remarks, satellite)
-from feeledger.sinks import write_section_rows, write_table
+from feeledger.sinks import write_section_rows, write_table, write_tables
 from feeledger.sinks.tables import exists
 from feeledger.sources.tables import read_table, table_path
 
@@ -77,8 +77,7 @@ def build_sat(spark, data_dir, out_dir) -> SectionResult:
         "city_month": satellite.city_month(lines),
         "city_stats": satellite.city_stats(master, lines),
     }
-    for name, df in tables.items():
-        write_table(df, out_dir, name)
+    write_tables(tables, out_dir)
     t = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
     t["city_validation"] = satellite.city_validation(t["city_stats"])
     write_table(t["city_validation"], out_dir, "city_validation")
@@ -106,8 +105,7 @@ def build_defects(spark, data_dir, out_dir) -> SectionResult:
         "def_entity": defects.defect_by_entity(lines),
         "def_terms": remarks.defect_terms(term_rows), "def_type_terms": remarks.defect_type_terms(term_rows),
     }
-    for name, df in tables.items():
-        write_table(df, out_dir, name)
+    write_tables(tables, out_dir)
     t = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
     t["def_line"] = lines
     k = kpis.defect_kpis(t["def_item"], t["def_mfr"], t["def_type"], t["def_daily"], t["def_terms"],
@@ -124,8 +122,7 @@ def build_kam(spark, data_dir, out_dir) -> SectionResult:
     write_table(month, out_dir, "kam_month")
     month = spark.read.parquet(f"{out_dir}/kam_month")
     tables = {"kam_month_total": kam.kam_month_total(month), "kam_coverage": kam.kam_coverage(cm)}
-    for name, df in tables.items():
-        write_table(df, out_dir, name)
+    write_tables(tables, out_dir)
     t = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
     t.update({"kam_contracts": kc, "kam_month": month})
     return SectionResult(t, kam.kam_contract_notes(kc), kpis.kam_kpis(kc, month, t["kam_month_total"]))
@@ -142,8 +139,7 @@ def build_recall(spark, data_dir, out_dir) -> SectionResult:
     month = spark.read.parquet(f"{out_dir}/rtv_month")
     tables = {"rtv_month_total": recall.recall_month_total(month), "rtv_rate": recall.recall_rate(lines),
               "rtv_checks": recall.recall_checks(lines)}
-    for name, df in tables.items():
-        write_table(df, out_dir, name)
+    write_tables(tables, out_dir)
     t = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
     t.update({"rtv_claim": spark.read.parquet(f"{out_dir}/rtv_claim"), "rtv_month": month})
     notes = recall.recall_line_notes(lines).unionByName(recall.recall_check_notes(t["rtv_checks"]))
@@ -157,8 +153,7 @@ def build_contracts(spark, data_dir, out_dir) -> SectionResult:
     tables = {"contract_list": contracts.contract_list(c), "contract_clauses": contracts.contract_clauses(c),
               "contract_dims": contracts.contract_dims(c), "contract_terms": contracts.contract_terms(c),
               "contract_timeline": contracts.contract_timeline(c)}
-    for name, df in tables.items():
-        write_table(df, out_dir, name)
+    write_tables(tables, out_dir)
     t = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
     t["contracts"] = c
     return SectionResult(t, contracts.missing_clause_notes(c), kpis.contract_kpis(t["contract_list"], c))

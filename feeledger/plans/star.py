@@ -100,12 +100,20 @@ def id_collisions(tables: dict[str, DataFrame]) -> DataFrame:
 
 def write_star(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Dimensions whole, facts partitioned by day (Parquet, zstd)."""
+    from concurrent.futures import ThreadPoolExecutor
     base = out_dir.rstrip("/")
-    for name, df in tables.items():
-        w = df.write.mode("overwrite").option("compression", "zstd")
+
+    def write(name: str, df: DataFrame) -> None:
         if name.startswith("fact_"):
-            w = w.partitionBy("day")
-        w.parquet(f"{base}/{name}")
+            # facts are daily aggregates, so one task per day is small: one file per day
+            df.repartition("day").write.mode("overwrite").option("compression", "zstd") \
+                .partitionBy("day").parquet(f"{base}/{name}")
+        else:
+            df.write.mode("overwrite").option("compression", "zstd").parquet(f"{base}/{name}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(write, n, d) for n, d in tables.items()]:
+            f.result()
 
 
 def summary(tables: dict[str, DataFrame]) -> DataFrame:

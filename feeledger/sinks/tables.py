@@ -29,6 +29,17 @@ def write_table(df: DataFrame, out_dir: str, name: str, partition_by: list[str]
     return path
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> list[str]:
+    """Write independent tables concurrently: each write is its own Spark job,
+    submitted from a small thread pool so short jobs overlap on the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+    if parallel <= 1 or len(tables) <= 1:
+        return [write_table(df, out_dir, name) for name, df in tables.items()]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write_table, df, out_dir, name) for name, df in tables.items()]
+        return [f.result() for f in futures]
+
+
 def write_section_rows(df: DataFrame, out_dir: str, name: str, section: str) -> str:
     """Replace one section's rows of a section-partitioned table (notes, figures)."""
     path = f"{out_dir.rstrip('/')}/{name}"
@@ -66,7 +77,8 @@ def write_daily_partitions(df: DataFrame, path: str, rebuild: bool = False) -> l
     spark = df.sparkSession
     done = [] if rebuild else written_days(spark, path)
     todo = df.where(~F.col("day").cast("string").isin(*done)) if done else df
-    (todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Daily facts are aggregates, so a day fits one task: one file per day.
+    (todo.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
