@@ -135,8 +135,27 @@ def load_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_master(read_table(spark, data_dir, "sat_cities"))
 
 
-def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fee_lines_wide(read_table(spark, data_dir, "fee_actuals"), load_master(spark, data_dir))
+def fee_window(fee_actuals: DataFrame, frm: str | None = None, to: str | None = None) -> DataFrame:
+    """Fee actuals whose day lies in the months [frm, to] ('yyyy-MM', open ends).
+
+    Written on the raw timestamp so the bounds reach the Parquet scan
+    (row-group and partition pruning), not only a filter after the read.
+    """
+    import datetime as dt
+    from feeledger.functions.dates import month_text_to_date
+    lo, hi = month_text_to_date(frm), month_text_to_date(to)
+    if lo is not None:
+        fee_actuals = fee_actuals.where(F.col("insert_ds_ist") >= F.lit(dt.datetime(lo.year, lo.month, 1)))
+    if hi is not None:
+        nxt = dt.datetime(hi.year + (hi.month == 12), hi.month % 12 + 1, 1)
+        fee_actuals = fee_actuals.where(F.col("insert_ds_ist") < F.lit(nxt))
+    return fee_actuals
+
+
+def load_lines(spark: SparkSession, data_dir: str, frm: str | None = None, to: str | None = None) -> DataFrame:
+    """Fee lines of the data folder, optionally only the months [frm, to]."""
+    fee = fee_window(read_table(spark, data_dir, "fee_actuals"), frm, to)
+    return fee_lines_wide(fee, load_master(spark, data_dir))
 
 
 def run_city_master(spark: SparkSession, data_dir: str) -> DataFrame:
