@@ -35,3 +35,41 @@ def test_paging_is_a_window_of_the_full_order(spark, sf_dir):
     full = drilldowns.sat_by(cube, dim="item", limit=1000).toPandas()
     p2 = drilldowns.sat_by(cube, dim="item", limit=10, offset=10).toPandas()
     assert list(p2.id) == list(full.id.iloc[10:20])
+
+
+def test_sat_splits_add_up(spark, sf_dir):
+    from feeledger.plans import satellite
+    lines = load_lines(spark, sf_dir)
+    out = drilldowns.sat_splits(satellite.satellite_split(lines), satellite.satellite_rate_histogram(lines)).toPandas()
+    sat_fee = lines.where("is_satellite").agg(F.sum("fee")).first()[0]
+    for kind in ("bucket", "product_type", "contract_state"):
+        assert abs(out[out.kind == kind].fee.sum() - sat_fee) < 1.0
+    assert (out.kind == "rate").sum() <= 15
+
+
+def test_ads_alignment(spark, sf_dir):
+    from feeledger.plans import answers
+    t = answers.run_ads_spend_terms(spark, sf_dir)
+    out = drilldowns.ads_alignment(t).toPandas()
+    n_on = t.where(F.upper(F.trim("ads_enable")) == "YES").count()
+    assert int(out[out.kind == "aligned"].contracts.iloc[0]) == n_on
+    assert out[out.kind == "basis"].contracts.sum() == n_on
+
+
+def test_detail_and_views(spark, sf_dir):
+    from feeledger.plans import contracts, defects, kam
+    from feeledger.sources import read_table
+    c = contracts.load_contracts(spark, sf_dir)
+    cid = c.orderBy("contract_id").first().contract_id
+    d = drilldowns.contract_detail(c, cid).toPandas()
+    assert "KAM support" in set(d.field) and "contract_state" in set(d.field)
+    lines = defects.load_defect_lines(spark, sf_dir)
+    k = drilldowns.defect_period_kpis(lines).first()
+    assert k.complaints == lines.count()
+    item = lines.first().item_id
+    assert drilldowns.defect_item(lines, item).agg(F.sum("complaints")).first()[0] == \
+        lines.where(F.col("item_id") == item).count()
+    cm = read_table(spark, sf_dir, "contract_master")
+    base = kam.kam_accrual(cm)
+    eff = drilldowns.kam_addenda_effect(base, base).toPandas()
+    assert (eff.delta == 0).all()
