@@ -308,3 +308,19 @@ def run_section_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline_figures(spark, data_dir)
+
+
+def meta(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What a build tells its reader: notes ordered by severity, then figures,
+    then the files it read, as (kind, section, key, value) rows."""
+    from feeledger.operators.notes import LEVEL_ORDER
+    notes = spark.read.parquet(f"{out_dir}/_notes")
+    order = F.coalesce(*[F.when(F.col("level") == k, F.lit(v)) for k, v in LEVEL_ORDER.items()], F.lit(9))
+    n = notes.select(F.concat(F.lit("note:"), F.col("level")).alias("kind"), "section", F.col("label").alias("key"),
+                     F.col("note").alias("value"), order.alias("_o"))
+    k = spark.read.parquet(f"{out_dir}/_kpis").select(F.lit("kpi").alias("kind"), "section", "key", "value",
+                                                      F.lit(10).alias("_o"))
+    p = spark.read.parquet(f"{out_dir}/_provenance").select(
+        F.lit("file").alias("kind"), F.col("dataset").alias("section"), F.col("file").alias("key"),
+        F.format_string("%d rows, %d bytes", "rows", "bytes").alias("value"), F.lit(11).alias("_o"))
+    return n.unionByName(k).unionByName(p).orderBy("_o", "section", "key").drop("_o")

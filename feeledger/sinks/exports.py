@@ -36,3 +36,8 @@ def export_bounds(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
                     F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "first_day", "last_day", "rows")
              for name, (df, c) in tables.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def export_page(tables: dict[str, tuple[DataFrame, str]], frm, to, out_dir: str, fmt: str = "csv") -> list[str]:
+    """Export several tables of one screen for a date range, one folder each."""
+    return [export_between(df, c, frm, to, f"{out_dir.rstrip('/')}/{name}", fmt) for name, (df, c) in tables.items()]

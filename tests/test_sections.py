@@ -104,3 +104,16 @@ def test_missing_optional_dataset_is_a_note(spark, tiny_dir, scratch):
         shutil.copy(f"{tiny_dir}/{t}.parquet", data)
     notes = build.rebuild(spark, data, scratch + "/out", "recall").collect()
     assert len(notes) == 1 and "recall_parts" in notes[0].note
+
+
+def test_build_meta_orders_notes_first(spark, sf_dir, scratch):
+    from feeledger.plans import build
+    out = scratch + "/m"
+    for s in ("cities", "recall"):
+        build.rebuild(spark, sf_dir, out, s)
+    from feeledger.sinks import write_table
+    write_table(build.provenance(spark, sf_dir), out, "_provenance")
+    m = build.meta(spark, out).toPandas()
+    kinds = list(m.kind)
+    assert kinds.index("kpi") > max(i for i, k in enumerate(kinds) if k.startswith("note:"))
+    assert kinds[-1] == "file"
