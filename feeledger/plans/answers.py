@@ -68,29 +68,36 @@ def _scalar_text(answer: Column) -> Column:
     return F.when(structured, answer).otherwise(F.coalesce(wrapped, answer))
 
 
-def unnest_answers(answers: DataFrame) -> DataFrame:
-    """One row per answer element (``pos`` from 1); an empty array gives one NULL value."""
+def answer_elements(answer: Column) -> Column:
+    """The elements of an answer as an array of text: the array under
+    ``values``, else under ``Values``, else the whole answer as one element.
+    An empty array stays empty."""
     # get_json_object matches keys exactly, so 'values' and 'Values' stay apart.
-    lower = F.from_json(F.get_json_object("answer", "$.values"), "array<string>")
-    upper = F.from_json(F.get_json_object("answer", "$.Values"), "array<string>")
-    arr = F.when(F.trim("answer").startswith("{"), F.coalesce(lower, upper))
-    df = answers.withColumn("_arr", arr)
-    single = (df.where(F.col("_arr").isNull())
-              .withColumn("pos", F.lit(1)).withColumn("value", _scalar_text(F.col("answer"))))
-    multi = (df.where(F.col("_arr").isNotNull())
-             .select("*", F.posexplode_outer("_arr").alias("_p", "value"))
-             .withColumn("pos", F.coalesce(F.col("_p") + 1, F.lit(1))).drop("_p"))
-    cols = ["answer_id", "contract_id", "contract_state", "section", "question_id",
-            F.col("pos").cast("int").alias("pos"), "value"]
-    return single.select(*cols).unionByName(multi.select(*cols))
-
-
-def contract_manufacturer(values: DataFrame, links: DataFrame) -> DataFrame:
-    """Per contract: the first listed manufacturer of its mfr_list_v2 answer,
-    else the smallest MANUFACTURER link."""
-    mid = F.get_json_object("value", "$.Manufacturer.id")
-    first = (values.where((F.col("question_id") == "mfr_list_v2") & (F.col("pos") == 1) & mid.isNotNull())
-             .groupBy("contract_id").agg(F.min_by(mid, F.col("answer_id")).alias("_m1")))
+    lower = F.from_json(F.get_json_object(answer, "$.values"), "array<string>")
+    upper = F.from_json(F.get_json_object(answer, "$.Values"), "array<string>")
+    arr = F.when(F.trim(answer).startswith("{"), F.coalesce(lower, upper))
+    return F.coalesce(arr, F.array(_scalar_text(answer)))
+
+
+def unnest_answers(answers: DataFrame) -> DataFrame:
+    """One row per answer element (``pos`` from 1); an empty array gives one NULL value.
+
+    A single explode over the element array: one pass over the answers.
+    """
+    e = answers.select("answer_id", "contract_id", "contract_state", "section", "question_id",
+                       F.posexplode_outer(answer_elements(F.col("answer"))).alias("_p", "value"))
+    return e.select("answer_id", "contract_id", "contract_state", "section", "question_id",
+                    F.coalesce(F.col("_p") + 1, F.lit(1)).cast("int").alias("pos"), "value")
+
+
+def contract_manufacturer(answers: DataFrame, links: DataFrame) -> DataFrame:
+    """Per contract: the first listed manufacturer of its mfr_list_v2 answer
+    (the smallest answer_id when answered twice), else the smallest
+    MANUFACTURER link. Reads only the mfr_list_v2 answers."""
+    lists = answers.where(F.col("question_id") == "mfr_list_v2")
+    mid = F.get_json_object(F.try_element_at(answer_elements(F.col("answer")), F.lit(1)), "$.Manufacturer.id")
+    first = (lists.select("contract_id", "answer_id", mid.alias("_m")).where(F.col("_m").isNotNull())
+             .groupBy("contract_id").agg(F.min_by("_m", "answer_id").alias("_m1")))
     link = (links.where(F.col("mapping_type") == "MANUFACTURER").groupBy("contract_id")
             .agg(F.min("mapped_id").alias("_m2")))
     return (first.join(link, "contract_id", "full")
@@ -99,8 +106,9 @@ def contract_manufacturer(values: DataFrame, links: DataFrame) -> DataFrame:
 
 def contract_answer_values(answers: DataFrame, links: DataFrame) -> DataFrame:
     """Live answers unnested, with the contract's manufacturer on every row."""
-    vals = unnest_answers(live_answers(answers))
-    mfr = contract_manufacturer(vals, links)
+    live = live_answers(answers)
+    vals = unnest_answers(live)
+    mfr = contract_manufacturer(live, links)
     return (vals.join(mfr, "contract_id", "left")
             .select("answer_id", "contract_id", "contract_state", "section", "question_id", "pos", "value",
                     "mfr_id"))

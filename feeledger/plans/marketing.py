@@ -143,13 +143,13 @@ def keyword_category(ads: DataFrame, order_lines: DataFrame, min_share: float =
     mix = mix.join(tot, "manufacturer_id").withColumn("w", F.col("q") / F.col("qt"))
     per = (atc.join(mix, atc["mfr"] == mix["manufacturer_id"])
            .groupBy("keyword", "l2").agg(F.sum(F.col("atc") * F.col("w")).alias("atc_l2")))
-    kw_tot = (per.groupBy("keyword").agg(F.sum("atc_l2").alias("atc_total"))
-              .where(F.col("atc_total") > 0))
-    best = per.groupBy("keyword").agg(
-        F.min(F.struct((-F.col("atc_l2")).alias("n"), F.col("l2").alias("c"))).alias("_b"))
+    best = (per.groupBy("keyword")
+            .agg(F.sum("atc_l2").alias("atc_total"),
+                 F.min(F.struct((-F.col("atc_l2")).alias("n"), F.col("l2").alias("c"))).alias("_b"))
+            .where(F.col("atc_total") > 0))
     path = (sales.groupBy("l2", "l0", "l1").agg(F.sum("qty").alias("q"))
             .groupBy("l2").agg(F.min(F.struct((-F.col("q")).alias("n"), F.col("l0"), F.col("l1"))).alias("_p")))
-    out = (best.join(kw_tot, "keyword")
+    out = (best
            .select("keyword", F.col("_b.c").alias("l2"), (-F.col("_b.n")).alias("atc"), "atc_total")
            .withColumn("share", F.round(F.try_divide(F.col("atc"), F.col("atc_total")), 4))
            .join(path, "l2", "left")
