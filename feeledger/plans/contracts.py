@@ -280,7 +280,7 @@ FROM contract_master
 CONTRACT_SEARCH_SQL = f"""WITH l AS ({CONTRACT_LIST_SQL})
 SELECT contract_id, mfr, contract_state, clauses_enabled, count(*) OVER () AS matches,
        sum(kam_charges) OVER () AS kam_total
-FROM l WHERE contract_state = 'APPROVED'
+FROM l
 """
 
 
@@ -297,4 +297,4 @@ def run_contract_list(spark, data_dir):
 
 
 def run_contract_search(spark, data_dir):
-    return contract_search(run_contract_list(spark, data_dir), contract_state="APPROVED")
+    return contract_search(run_contract_list(spark, data_dir))
