@@ -48,54 +48,48 @@ def write_section_rows(df: DataFrame, out_dir: str, name: str, section: str) ->
     return path
 
 
-def written_days(spark: SparkSession, path: str) -> list[str]:
-    """Day partitions already present under ``path`` (folder names ``day=YYYY-MM-DD``).
+def _read_or_none(spark: SparkSession, path: str):
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
-    Only the folder listing is read, never the data.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
+
+def written_days(spark: SparkSession, path: str) -> list[str]:
+    """Days already finished under ``path``, from its small ``_done`` table
+    (one row per finished day; Spark skips '_' folders when reading the data)."""
+    done = _read_or_none(spark, f"{path.rstrip('/')}/_done")
+    if done is None:
         return []
-    days = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("day=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_DONE")):
-            days.append(name[4:])
-    return sorted(days)
+    return sorted({r["day"].isoformat() for r in done.select("day").distinct().collect()})
 
 
 def write_daily_partitions(df: DataFrame, path: str, rebuild: bool = False) -> list[str]:
     """Write a day-partitioned fact, skipping days already written unless ``rebuild``.
 
-    Each written day gets a ``_DONE`` marker after the job commits, so an
+    Days are recorded as finished only after the write job commits, so an
     interrupted run is redone for exactly the unfinished days.
     """
     spark = df.sparkSession
-    done = [] if rebuild else written_days(spark, path)
+    base = path.rstrip("/")
+    done = [] if rebuild else written_days(spark, base)
     todo = df.where(~F.col("day").cast("string").isin(*done)) if done else df
     # Daily facts are aggregates, so a day fits one task: one file per day.
     (todo.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(conf)
-    new_days = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("day=") and name[4:] not in done:
-            fs.create(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_DONE"), True).close()
-            new_days.append(name[4:])
-    return sorted(new_days)
+     .partitionBy("day").parquet(base))
+    written = spark.read.parquet(base).select("day").distinct()
+    if done:
+        written = written.where(~F.col("day").cast("string").isin(*done))
+    new_days = sorted(r["day"].isoformat() for r in written.collect())
+    if new_days:
+        import datetime as _dt
+        rows = [(_dt.date.fromisoformat(d),) for d in new_days]
+        spark.createDataFrame(rows, "day date").write.mode("append").parquet(f"{base}/_done")
+    return new_days
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path:
         return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return _read_or_none(spark, path) is not None
