@@ -38,3 +38,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def round2(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.round(col, 2)
+
+
+def label_dim(df: DataFrame, key: str, columns: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """Per-key labels (min/max of text columns) computed over the distinct
+    (key, label columns) combinations first.
+
+    The distinct step is a hash aggregation with no text in its buffer, so
+    the large input is reduced without sorting; the text min/max then runs
+    on the few distinct combinations.
+    """
+    return df.select(key, *columns).distinct().groupBy(key).agg(*aggs)

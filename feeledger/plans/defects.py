@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.operators.grouping import top_category
+from feeledger.operators.grouping import label_dim, null_safe_join
 from feeledger.operators.notes import note_rows
 from feeledger.sources import read_table
 
@@ -114,13 +114,17 @@ def _sums(*extra):
 
 
 def defect_by_item(lines: DataFrame) -> DataFrame:
+    """Numbers, distinct counts and the top type (a deterministic mode, ties to
+    the smallest type) in one hash aggregation; item labels from a small
+    label dimension."""
     base = lines.groupBy("item_id").agg(
-        F.min("item_name").alias("item_name"), F.min("mfr_id").alias("mfr_id"), F.min("mfr").alias("mfr"),
         *_sums(F.round(F.sum("gmv"), 2).alias("gmv")), F.count(F.lit(1)).alias("complaints"),
-        F.countDistinct("complaint_type").alias("types"), F.countDistinct("day").alias("days"))
-    top = top_category(lines, ["item_id"], "complaint_type", "top_type")
-    from feeledger.operators.grouping import null_safe_join
-    return null_safe_join(base, top, ["item_id"]).select(
+        F.countDistinct("complaint_type").alias("types"), F.countDistinct("day").alias("days"),
+        F.mode("complaint_type", True).alias("top_type"))
+    labels = label_dim(lines, "item_id", ["item_name", "mfr_id", "mfr"],
+                       [F.min("item_name").alias("item_name"), F.min("mfr_id").alias("mfr_id"),
+                        F.min("mfr").alias("mfr")])
+    return null_safe_join(base, labels, ["item_id"]).select(
         "item_id", "item_name", "mfr_id", "mfr", "qty", "fee", "gmv", "complaints", "types", "days", "top_type")
 
 
@@ -130,12 +134,11 @@ def defect_by_item_type(lines: DataFrame) -> DataFrame:
 
 def defect_by_manufacturer(lines: DataFrame) -> DataFrame:
     base = lines.groupBy("mfr_id").agg(
-        F.min("mfr").alias("mfr"), *_sums(F.round(F.sum("gmv"), 2).alias("gmv")),
-        F.count(F.lit(1)).alias("complaints"), F.countDistinct("item_id").alias("items"),
-        F.countDistinct("complaint_type").alias("types"))
-    top = top_category(lines, ["mfr_id"], "complaint_type", "top_type")
-    from feeledger.operators.grouping import null_safe_join
-    return null_safe_join(base, top, ["mfr_id"]).select(
+        *_sums(F.round(F.sum("gmv"), 2).alias("gmv")), F.count(F.lit(1)).alias("complaints"),
+        F.countDistinct("item_id").alias("items"), F.countDistinct("complaint_type").alias("types"),
+        F.mode("complaint_type", True).alias("top_type"))
+    labels = label_dim(lines, "mfr_id", ["mfr"], [F.min("mfr").alias("mfr")])
+    return null_safe_join(base, labels, ["mfr_id"]).select(
         "mfr_id", "mfr", "qty", "fee", "gmv", "complaints", "items", "types", "top_type")
 
 

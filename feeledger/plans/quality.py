@@ -119,7 +119,7 @@ def source_file_audit(files: dict[str, DataFrame]) -> DataFrame:
                   [df.select(F.lit(name).alias("dataset"), "src_file", "day") for name, df in files.items()])
     a = rows.groupBy("dataset", "src_file").agg(
         F.count(F.lit(1)).alias("rows"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.countDistinct(month_text("day")).alias("months"), F.min(month_text("day")).alias("_one"))
+        F.countDistinct(F.trunc("day", "month")).alias("months")).withColumn("_one", month_text("first_day"))
     pm = F.nullif(F.regexp_extract("src_file", r"[0-9]{4}-[0-9]{2}", 0), F.lit(""))
     a = a.withColumn("path_month", pm)
     mismatch = ((F.col("path_month").isNotNull() & (F.col("months") == 1) & (F.col("path_month") != F.col("_one")))

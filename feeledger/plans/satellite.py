@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feeledger.functions import month_start, month_text
 from feeledger.functions.dates import month_text_to_date
 from feeledger.functions.keys import contains_literal
-from feeledger.operators.grouping import null_safe_join
+from feeledger.operators.grouping import label_dim, null_safe_join
 from feeledger.operators.notes import note_rows
 from feeledger.plans.cities import (FEE_LINES_WIDE_SQL, CITY_MASTER_SQL, load_lines, load_master)
 from feeledger.sources import read_table, source_dir_of
@@ -80,13 +80,15 @@ def satellite_cube(lines: DataFrame) -> DataFrame:
             .agg(F.round(F.sum("fee"), 2).alias("fee"), F.sum("net_qty_sold").alias("net_qty"),
                  F.sum("qty_sold").alias("qty_sold"), F.sum("qty_returned").alias("qty_returned"),
                  F.count(F.lit(1)).alias("n_rows")))
-    dc = lines.groupBy("city_key").agg(F.min("city_raw").alias("city"), F.max("is_satellite").alias("is_satellite"),
-                                       F.max("distance_km").alias("distance_km"))
-    dm = lines.groupBy("mfr_id").agg(F.min("mfr").alias("mfr"), F.max("contract_state").alias("contract_state"))
-    di = lines.groupBy("variant_id").agg(
-        F.min("item_name").alias("item_name"), F.max("variant_mrp").alias("variant_mrp"),
-        F.max("mrp_threshold").alias("mrp_threshold"), F.max("bucket").alias("bucket"),
-        F.max("product_type").alias("product_type"))
+    dc = label_dim(lines, "city_key", ["city_raw", "is_satellite", "distance_km"],
+                   [F.min("city_raw").alias("city"), F.max("is_satellite").alias("is_satellite"),
+                    F.max("distance_km").alias("distance_km")])
+    dm = label_dim(lines, "mfr_id", ["mfr", "contract_state"],
+                   [F.min("mfr").alias("mfr"), F.max("contract_state").alias("contract_state")])
+    di = label_dim(lines, "variant_id", ["item_name", "variant_mrp", "mrp_threshold", "bucket", "product_type"],
+                   [F.min("item_name").alias("item_name"), F.max("variant_mrp").alias("variant_mrp"),
+                    F.max("mrp_threshold").alias("mrp_threshold"), F.max("bucket").alias("bucket"),
+                    F.max("product_type").alias("product_type")])
     out = null_safe_join(cube, dc, ["city_key"])
     out = null_safe_join(out, dm, ["mfr_id"])
     out = null_safe_join(out, di, ["variant_id"])
@@ -181,10 +183,15 @@ FROM fee_lines GROUP BY month_date, facility_id, city_key
 
 
 def satellite_facility(lines: DataFrame) -> DataFrame:
-    return (_month(lines).groupBy("month_date", "facility_id", "city_key")
-            .agg(F.min("facility_name").alias("facility_name"), F.max("is_satellite").alias("is_satellite"),
-                 F.round(F.sum("fee"), 2).alias("fee"), F.sum("net_qty_sold").alias("net_qty"),
-                 F.countDistinct("outlet_id").alias("outlets"), F.countDistinct("mfr_id").alias("mfrs"))
+    """Numbers and distinct counts in one hash aggregation; the facility name
+    (any name of the facility) comes from a small label dimension, keeping
+    text out of the distinct-count aggregation."""
+    g = (_month(lines).groupBy("month_date", "facility_id", "city_key")
+         .agg(F.max("is_satellite").alias("is_satellite"), F.round(F.sum("fee"), 2).alias("fee"),
+              F.sum("net_qty_sold").alias("net_qty"), F.countDistinct("outlet_id").alias("outlets"),
+              F.countDistinct("mfr_id").alias("mfrs")))
+    names = label_dim(lines, "facility_id", ["facility_name"], [F.min("facility_name").alias("facility_name")])
+    return (null_safe_join(g, names, ["facility_id"])
             .select("month_date", "facility_id", "facility_name", "city_key", "is_satellite", "fee",
                     "net_qty", "outlets", "mfrs"))
 

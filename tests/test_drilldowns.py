@@ -73,3 +73,14 @@ def test_detail_and_views(spark, sf_dir):
     base = kam.kam_accrual(cm)
     eff = drilldowns.kam_addenda_effect(base, base).toPandas()
     assert (eff.delta == 0).all()
+
+
+@pytest.mark.parametrize("dim", sorted(drilldowns.SAT_DIMS))
+def test_every_ranking_dimension(spark, sf_dir, dim):
+    cube = satellite_cube(load_lines(spark, sf_dir))
+    got = drilldowns.sat_by(cube, dim=dim, limit=5000).toPandas()
+    key = drilldowns.SAT_DIMS[dim][0]
+    sat = cube.where("is_satellite")
+    assert len(got) == sat.select(key).distinct().count()
+    assert abs(got.fee.sum() - sat.agg(F.sum("fee")).first()[0]) < 0.05 * len(got) + 0.01
+    assert got.label.notna().sum() >= len(got) - 1
