@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feeledger.plans.ads import ads_keyword_daily
 from feeledger.plans.marketing import city_order_totals, sales_daily
 from feeledger.plans.star import impressions_daily
-from feeledger.sinks.tables import write_daily_partitions, written_days
+from feeledger.sinks.tables import write_days
 from feeledger.sources import read_table
 
 WINDOW_DAYS = 90
@@ -34,43 +34,60 @@ def window(end: _dt.date, days: int = WINDOW_DAYS) -> list[_dt.date]:
     return [end - _dt.timedelta(days=i) for i in range(days - 1, -1, -1)]
 
 
-def pending(spark: SparkSession, out_dir: str, sources: list[str], days: list[_dt.date]) -> DataFrame:
-    """(source, day) pairs of the window not yet finished.
+def finished(spark: SparkSession, out_dir: str) -> dict[str, set[str]]:
+    """Finished (source, day) pairs from the run log ``_done`` of ``out_dir``."""
+    from pyspark.errors import AnalysisException
+    try:
+        rows = spark.read.parquet(f"{out_dir.rstrip('/')}/_done").select("source", "day").distinct().collect()
+    except AnalysisException:
+        return {}
+    out: dict[str, set[str]] = {}
+    for r in rows:
+        out.setdefault(r["source"], set()).add(r["day"].isoformat())
+    return out
 
-    The calendar is sources x window days (a few hundred rows); finished
-    days come from the folder listing of each source, never from the data.
-    """
-    cal = spark.createDataFrame([(s, d) for s in sources for d in days], "source string, day date")
-    done = [(s, _dt.date.fromisoformat(d)) for s in sources
-            for d in written_days(spark, f"{out_dir.rstrip('/')}/{s}")]
-    fin = spark.createDataFrame(done, "source string, day date")
-    return cal.join(fin, ["source", "day"], "left_anti")
+
+def pending(spark: SparkSession, out_dir: str, sources: list[str], days: list[_dt.date]) -> DataFrame:
+    """(source, day) pairs of the window not yet finished (a few hundred rows)."""
+    done = finished(spark, out_dir)
+    rows = [(s, d) for s in sources for d in days if d.isoformat() not in done.get(s, set())]
+    return spark.createDataFrame(rows, "source string, day date")
 
 
 def backfill(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str, end: _dt.date,
              days: int = WINDOW_DAYS, rebuild: bool = False) -> DataFrame:
     """Write the unfinished days of ``[end - days + 1, end]`` of every source.
 
-    Returns one row per (source, day) of the window with action 'written'
-    or 'skipped'.
+    One write job per source covers all its unfinished days; the pairs it
+    finished are appended to the run log in one small write after the
+    source's job commits. Returns one row per (source, day) of the window
+    with action 'written' or 'skipped'.
     """
+    base = out_dir.rstrip("/")
     cal = window(end, days)
     lo, hi = cal[0], cal[-1]
-    log = []
+    done = {} if rebuild else finished(spark, base)
+    log, new_rows = [], []
     for name, df in sources.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        before = set() if rebuild else set(written_days(spark, path))
-        in_window = df.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-        write_daily_partitions(in_window, path, rebuild=rebuild)
-        log += [(name, d, "skipped" if d.isoformat() in before else "written") for d in cal]
+        skip = done.get(name, set())
+        todo = df.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
+        if skip:
+            todo = todo.where(~F.col("day").cast("string").isin(*sorted(skip)))
+        written = write_days(todo, f"{base}/{name}")
+        new_rows += [(name, _dt.date.fromisoformat(d)) for d in written]
+        log += [(name, d, "skipped" if d.isoformat() in skip else "written") for d in cal]
+    if new_rows:
+        spark.createDataFrame(new_rows, "source string, day date").write.mode("append").parquet(f"{base}/_done")
     return spark.createDataFrame(log, "source string, day date, action string")
 
 
-def latest_day(sources: dict[str, DataFrame]) -> DataFrame:
-    """One-row latest day over all sources."""
-    from functools import reduce
-    return reduce(lambda a, b: a.unionByName(b),
-                  [df.select("day") for df in sources.values()]).agg(F.max("day").alias("end"))
+def latest_day(spark: SparkSession, data_dir: str) -> _dt.date:
+    """Latest day of the marketing inputs (order lines and the ad fact), from
+    two one-column aggregates over the raw tables."""
+    from feeledger.plans.ads import ad_day
+    ol = read_table(spark, data_dir, "order_lines").agg(F.max(F.to_date("created_at")).alias("d"))
+    ads = read_table(spark, data_dir, "ads_daily").agg(F.max(ad_day()).alias("d"))
+    return ol.unionByName(ads).agg(F.max("d").alias("d")).first()["d"]
 
 
 def run_marketing_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +98,7 @@ def run_marketing_backfill_resume(spark: SparkSession, data_dir: str) -> DataFra
     from feeledger.session import work_root
     out = f"{work_root(spark)}/backfill-{uuid.uuid4().hex[:10]}"
     sources = daily_sources(spark, data_dir)
-    end = latest_day(sources).first()["end"]
+    end = latest_day(spark, data_dir)
     half = WINDOW_DAYS // 2
     backfill(spark, sources, out, end - _dt.timedelta(days=half), days=WINDOW_DAYS - half)
     return backfill(spark, sources, out, end, days=WINDOW_DAYS)

@@ -65,6 +65,23 @@ def written_days(spark: SparkSession, path: str) -> list[str]:
     return sorted({r["day"].isoformat() for r in done.select("day").distinct().collect()})
 
 
+def write_days(df: DataFrame, path: str) -> list[str]:
+    """Write a daily fact partitioned by day, replacing only the days it holds;
+    return those days.
+
+    Daily facts are aggregates, so a day fits one task: one file per day.
+    The rows are kept for the duration of the write, so the days are listed
+    without computing the fact a second time.
+    """
+    todo = df.repartition("day").persist()
+    try:
+        todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day") \
+            .parquet(path.rstrip("/"))
+        return sorted(r["day"].isoformat() for r in todo.select("day").distinct().collect())
+    finally:
+        todo.unpersist()
+
+
 def write_daily_partitions(df: DataFrame, path: str, rebuild: bool = False) -> list[str]:
     """Write a day-partitioned fact, skipping days already written unless ``rebuild``.
 
@@ -75,13 +92,7 @@ def write_daily_partitions(df: DataFrame, path: str, rebuild: bool = False) -> l
     base = path.rstrip("/")
     done = [] if rebuild else written_days(spark, base)
     todo = df.where(~F.col("day").cast("string").isin(*done)) if done else df
-    # Daily facts are aggregates, so a day fits one task: one file per day.
-    (todo.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(base))
-    written = spark.read.parquet(base).select("day").distinct()
-    if done:
-        written = written.where(~F.col("day").cast("string").isin(*done))
-    new_days = sorted(r["day"].isoformat() for r in written.collect())
+    new_days = write_days(todo, base)
     if new_days:
         import datetime as _dt
         rows = [(_dt.date.fromisoformat(d),) for d in new_days]

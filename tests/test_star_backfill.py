@@ -28,25 +28,19 @@ def test_star_null_members_keep_apart(spark):
 
 def test_backfill_resumes(spark, sf_dir, scratch):
     sources = backfill.daily_sources(spark, sf_dir)
-    end = backfill.latest_day(sources).first()["end"]
+    end = backfill.latest_day(spark, sf_dir)
     out = scratch + "/bf"
     first = backfill.backfill(spark, sources, out, end - dt.timedelta(days=10), days=20).toPandas()
     assert set(first.action) == {"written"}
+    done = backfill.finished(spark, out)
     second = backfill.backfill(spark, sources, out, end, days=30).toPandas()
-    done_days = set(pd_days(first))
     for _, r in second.iterrows():
-        if r.day in done_days and r.day.isoformat() in backfill_written(spark, out, r.source):
-            assert r.action == "skipped"
+        assert (r.action == "skipped") == (r.day.isoformat() in done.get(r.source, set()))
     sales = spark.read.parquet(out + "/sales")
     want = sources["sales"].where((F.col("day") >= end - dt.timedelta(days=29)) & (F.col("day") <= end))
     assert sales.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(sales.select(*want.columns)).count() == 0
-
-
-def pd_days(df):
-    return list(df.day)
-
-
-def backfill_written(spark, out, source):
-    from feeledger.sinks.tables import written_days
-    return written_days(spark, f"{out}/{source}")
+    third = backfill.backfill(spark, sources, out, end, days=30).toPandas()
+    assert set(third.action) <= {"skipped", "written"}
+    assert backfill.pending(spark, out, ["sales"], backfill.window(end, 30)).count() == \
+        (third[third.source == "sales"].action == "written").sum()
