@@ -130,3 +130,34 @@ def run_recall_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_clause_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from feeledger.plans.answers import load_values
     return clause_value_audit(load_values(spark, data_dir))
+
+
+def null_profile(df: DataFrame) -> DataFrame:
+    """Rows and NULL count per column, in one pass: (column, rows, nulls)."""
+    cols = df.columns
+    row = df.agg(F.count(F.lit(1)).alias("_rows"),
+                 *[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"n{i}") for i, c in enumerate(cols)])
+    pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(cols))
+    return row.selectExpr("_rows AS rows", f"stack({len(cols)}, {pairs}) AS (column, nulls)") \
+        .select("column", "rows", "nulls")
+
+
+def numeric_profile(df: DataFrame) -> DataFrame:
+    """count, mean, stddev, min and max of every numeric column, in one pass."""
+    num = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "long", "integer", "float",
+                                                                         "short", "decimal")]
+    aggs = []
+    for i, c in enumerate(num):
+        col = F.col(f"`{c}`").cast("double")
+        aggs += [F.count(col).alias(f"c{i}"), F.avg(col).alias(f"a{i}"), F.stddev(col).alias(f"s{i}"),
+                 F.min(col).alias(f"lo{i}"), F.max(col).alias(f"hi{i}")]
+    row = df.agg(*aggs)
+    parts = ", ".join(f"'{c}', c{i}, a{i}, s{i}, lo{i}, hi{i}" for i, c in enumerate(num))
+    return row.selectExpr(f"stack({len(num)}, {parts}) AS (column, count, mean, stddev, min, max)")
+
+
+def shares(df: DataFrame, value: str, digits: int = 1) -> DataFrame:
+    """Each row's percent share of the column total (rounded), via a one-row total."""
+    total = df.agg(F.sum(value).alias("_total"))
+    return (df.crossJoin(F.broadcast(total))
+            .withColumn("pct", F.round(F.try_divide(100.0 * F.col(value), F.col("_total")), digits)).drop("_total"))

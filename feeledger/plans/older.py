@@ -179,3 +179,18 @@ O_BCPL_ITEM_SQL = """
 SELECT item_name, manufacturer, sum(penalty) AS penalty, sum(bad_returns_qty) AS returns_qty, count(*) AS complaints
 FROM complaint_returns GROUP BY 1, 2 ORDER BY penalty DESC NULLS LAST, item_name, manufacturer LIMIT 500
 """
+
+
+def older_filter_options(t: dict[str, DataFrame], limit: int = 200) -> DataFrame:
+    """Option lists of the older satellite screen: the top cities and
+    manufacturers by fee, and complaint types by penalty, as (option, value, rank)."""
+    from pyspark.sql import Window
+
+    def top(df, col, by, name):
+        order = [F.col(by).desc_nulls_last(), F.col(col).asc_nulls_last()]
+        return (df.orderBy(*order).limit(limit)
+                .select(F.lit(name).alias("option"), F.col(col).alias("value"),
+                        F.row_number().over(Window.orderBy(*order)).alias("rank")))
+    return (top(t["o_sat_city"], "city", "fee", "city")
+            .unionByName(top(t["o_sat_mfr"], "manufacturer", "fee", "manufacturer"))
+            .unionByName(top(t["o_bcpl_type"], "complaint_type", "penalty", "complaint_type")))

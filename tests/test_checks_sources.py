@@ -58,3 +58,22 @@ def test_exports(spark, sf_dir, scratch):
     assert back.count() == lines.where(F.col("day").between("2024-05-01", "2024-05-31")).count()
     b = exports.export_bounds({"defects": (lines, "day")}).first()
     assert str(b.first_day) == "2024-04-01"
+
+
+def test_profiles_and_shares(spark, odd_dir):
+    import pandas as pd
+    df = spark.read.parquet(f"{odd_dir}/complaint_returns.parquet")
+    pdf = pd.read_parquet(f"{odd_dir}/complaint_returns.parquet")
+    nulls = {r.column: r.nulls for r in checks.null_profile(df).collect()}
+    assert nulls == {c: int(pdf[c].isna().sum()) for c in pdf.columns}
+    prof = {r.column: r for r in checks.numeric_profile(df).collect()}
+    assert prof["gmv"]["count"] == pdf.gmv.notna().sum() and abs(prof["gmv"]["max"] - pdf.gmv.max()) < 1e-9
+    s = checks.shares(df.groupBy("complaint_type").agg(F.sum("penalty").alias("p")), "p").toPandas()
+    assert abs(s.pct.sum() - 100) < 0.1 * len(s)
+
+
+def test_older_options(spark, sf_dir):
+    from feeledger.plans import older
+    o = older.older_filter_options(older.older_tables(spark, sf_dir)).toPandas()
+    assert set(o.option) == {"city", "manufacturer", "complaint_type"}
+    assert (o.groupby("option")["rank"].max() <= 200).all()
