@@ -33,9 +33,17 @@ def month_index(c) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
+SECONDS_PER_DAY = 86400
+
+
 def ist_day(epoch_seconds) -> Column:
-    """Calendar date of epoch seconds shifted to IST, read as UTC."""
-    return F.to_date(F.timestamp_seconds(_col(epoch_seconds) + IST_OFFSET_SECONDS))
+    """Calendar date of epoch seconds shifted to IST, read as UTC.
+
+    Day arithmetic on the number itself, so the result does not depend on the
+    session time zone.
+    """
+    days = F.floor((_col(epoch_seconds) + IST_OFFSET_SECONDS) / SECONDS_PER_DAY).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def month_text_to_date(text: str | None):

@@ -145,10 +145,11 @@ def fee_window(fee_actuals: DataFrame, frm: str | None = None, to: str | None =
     from feeledger.functions.dates import month_text_to_date
     lo, hi = month_text_to_date(frm), month_text_to_date(to)
     if lo is not None:
-        fee_actuals = fee_actuals.where(F.col("insert_ds_ist") >= F.lit(dt.datetime(lo.year, lo.month, 1)))
+        start = f"{lo.year:04d}-{lo.month:02d}-01 00:00:00"
+        fee_actuals = fee_actuals.where(F.col("insert_ds_ist") >= F.lit(start).cast("timestamp_ntz"))
     if hi is not None:
-        nxt = dt.datetime(hi.year + (hi.month == 12), hi.month % 12 + 1, 1)
-        fee_actuals = fee_actuals.where(F.col("insert_ds_ist") < F.lit(nxt))
+        nxt = dt.date(hi.year + (hi.month == 12), hi.month % 12 + 1, 1)
+        fee_actuals = fee_actuals.where(F.col("insert_ds_ist") < F.lit(f"{nxt.isoformat()} 00:00:00").cast("timestamp_ntz"))
     return fee_actuals
 
 
