@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.operators.scalars import with_scalars
 from feeledger.functions import ist_day
 from feeledger.sources import read_table
 
@@ -199,7 +200,7 @@ def ads_hot_cold_tiers(keyword_daily: DataFrame, hot_days: int = 14) -> DataFram
     The cutoff is a one-row aggregate joined to every row, not a driver value.
     """
     cut = keyword_daily.agg(F.date_sub(F.max("day"), hot_days - 1).alias("_cut"))
-    k = keyword_daily.crossJoin(F.broadcast(cut))
+    k = with_scalars(keyword_daily, cut)
     hot = F.col("day") >= F.col("_cut")
     t = (k.withColumn("tier", F.when(hot, F.lit("hot")).otherwise(F.lit("cold")))
          .withColumn("period_start", F.when(hot, F.col("day")).otherwise(F.trunc("day", "week"))))

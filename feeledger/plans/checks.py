@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.operators.scalars import with_scalars
 from feeledger.functions import plain_decimal
 from feeledger.sources import read_table
 
@@ -159,5 +160,5 @@ def numeric_profile(df: DataFrame) -> DataFrame:
 def shares(df: DataFrame, value: str, digits: int = 1) -> DataFrame:
     """Each row's percent share of the column total (rounded), via a one-row total."""
     total = df.agg(F.sum(value).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
+    return (with_scalars(df, total)
             .withColumn("pct", F.round(F.try_divide(100.0 * F.col(value), F.col("_total")), digits)).drop("_total"))

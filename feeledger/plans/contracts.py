@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.operators.scalars import with_scalars
 from feeledger.functions import is_yes, is_no, norm_key, plain_decimal
 from feeledger.functions.keys import contains_literal
 from feeledger.operators.notes import note_rows
@@ -173,8 +174,7 @@ def contract_search(clist: DataFrame, contract_state: str | None = None, type_of
     if search is not None and search.strip():
         df = df.where(contains_literal("mfr", search) | (F.col("contract_id") == search.strip()))
     totals = df.agg(F.count(F.lit(1)).alias("matches"), F.sum("kam_charges").alias("kam_total"))
-    return (df.select("contract_id", "mfr", "contract_state", "clauses_enabled")
-            .crossJoin(F.broadcast(totals)))
+    return with_scalars(df.select("contract_id", "mfr", "contract_state", "clauses_enabled"), totals)
 
 
 def contract_clauses(contracts: DataFrame) -> DataFrame:

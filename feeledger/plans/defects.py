@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.operators.scalars import one_row
 from feeledger.operators.grouping import label_dim, null_safe_join
 from feeledger.operators.notes import note_rows
 from feeledger.sources import read_table
@@ -181,7 +182,7 @@ def defect_concentration(lines: DataFrame, day_from=None, day_to=None, ks=(10, 5
            .withColumn("_rn", F.row_number().over(Window.orderBy(F.col("fee").desc()))))
     tops = top.agg(*[F.coalesce(F.sum(F.when(F.col("_rn") <= k, F.col("fee"))), F.lit(0.0)).alias(f"_t{k}")
                      for k in ks])
-    j = totals.crossJoin(tops)
+    j = one_row(lines.sparkSession, totals, tops)
     share = [F.when(F.col("_total") != 0, F.col(f"_t{k}") / F.col("_total")).alias(f"share{k}") for k in ks]
     return j.select("items", F.round(F.coalesce("_total", F.lit(0.0)), 2).alias("fee_total"),
                     *[F.round(f"_t{k}", 2).alias(f"top{k}") for k in ks], *share, "singletons")

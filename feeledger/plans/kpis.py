@@ -2,15 +2,17 @@
 
 Each section's figures are one-row aggregates over its rollups, unpivoted
 into (key, value) text rows with ``stack``; the wide satellite row is a
-cross join of one-row aggregates. The same functions serve a full build and
+single row of scalar subqueries over one-row aggregates. The same functions serve a full build and
 a one-section rebuild, so the two cannot drift apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feeledger.operators.scalars import one_row, with_scalars
+
 
 def key_values(row: DataFrame) -> DataFrame:
     """Unpivot a one-row DataFrame into (key, value) text rows."""
@@ -19,10 +21,6 @@ def key_values(row: DataFrame) -> DataFrame:
     return row.selectExpr(f"stack({len(cols)}, {pairs}) AS (key, value)")
 
 
-def _one(df: DataFrame, *aggs: Column) -> DataFrame:
-    return df.agg(*aggs)
-
-
 def satellite_headline(master: DataFrame, stats: DataFrame, cube: DataFrame, daily: DataFrame) -> DataFrame:
     """The wide one-row satellite figure table."""
     sat = F.col("is_satellite")
@@ -39,7 +37,7 @@ def satellite_headline(master: DataFrame, stats: DataFrame, cube: DataFrame, dai
                  F.countDistinct(F.when(sat, F.col("mfr_id"))).alias("sat_mfrs"),
                  F.countDistinct(F.when(sat, F.col("variant_id"))).alias("sat_items"))
     d = daily.agg(F.min("day").alias("sat_first_day"), F.max("day").alias("sat_last_day"))
-    return (m.crossJoin(s).crossJoin(c).crossJoin(d)
+    return (one_row(master.sparkSession, m, s, c, d)
             .select("master_cities", "satellite_cities_billing", "offlist_cities", "min_distance",
                     "max_distance", "avg_distance", "sat_fee_all", "sat_fee_onlist", "sat_fee_offlist",
                     "sat_qty_onlist", "sat_mfrs", "sat_items", "sat_first_day", "sat_last_day"))
@@ -65,14 +63,14 @@ def recall_kpis(month: DataFrame, month_total: DataFrame, rates: DataFrame) -> D
                         F.coalesce(F.min("month"), F.lit("")).alias("rtv_first_month"),
                         F.coalesce(F.max("month"), F.lit("")).alias("rtv_last_month"))
     r = rates.agg(F.max_by("rate", "fee").alias("rtv_rate_top"))
-    return key_values(a.crossJoin(t).crossJoin(r))
+    return key_values(one_row(month.sparkSession, a, t, r))
 
 
 def kam_kpis(contracts: DataFrame, month: DataFrame, month_total: DataFrame) -> DataFrame:
     c = contracts.agg(F.count(F.lit(1)).alias("kam_contracts"),
                       F.count(F.when(F.col("contract_state") == "APPROVED", 1)).alias("kam_approved"))
     latest = month.agg(F.max("month").alias("_m"))
-    m = month.crossJoin(F.broadcast(latest)).agg(
+    m = with_scalars(month, latest).agg(
         F.coalesce(F.round(F.sum("fee"), 2), F.lit(0.0)).alias("kam_fee_to_date"),
         F.coalesce(F.round(F.sum(F.when(F.col("month") == F.col("_m"), F.col("fee"))), 2), F.lit(0.0))
         .alias("kam_fee_latest"),
@@ -80,7 +78,7 @@ def kam_kpis(contracts: DataFrame, month: DataFrame, month_total: DataFrame) ->
         F.coalesce(F.max("month"), F.lit("")).alias("kam_last_month"))
     t = month_total.agg(F.coalesce(F.round(F.sum("fee_approved"), 2), F.lit(0.0)).alias("kam_fee_to_date_approved"),
                         F.count(F.lit(1)).alias("kam_months"))
-    return key_values(c.crossJoin(m).crossJoin(t).select(
+    return key_values(one_row(month.sparkSession, c, m, t).select(
         "kam_contracts", "kam_approved", "kam_fee_to_date", "kam_fee_to_date_approved", "kam_fee_latest",
         "kam_months", "kam_first_month", "kam_last_month"))
 
@@ -95,7 +93,7 @@ def contract_kpis(clist: DataFrame, contracts: DataFrame) -> DataFrame:
                   F.coalesce(F.min("execution_date").cast("string"), F.lit("")).alias("con_first_exec"),
                   F.coalesce(F.max("execution_date").cast("string"), F.lit("")).alias("con_last_exec"))
     u = contracts.agg(F.coalesce(F.max(F.to_date("updated_at")).cast("string"), F.lit("")).alias("con_last_update"))
-    return key_values(a.crossJoin(u))
+    return key_values(one_row(clist.sparkSession, a, u))
 
 
 def defect_kpis(by_item: DataFrame, by_mfr: DataFrame, by_type: DataFrame, daily: DataFrame,
@@ -109,6 +107,6 @@ def defect_kpis(by_item: DataFrame, by_mfr: DataFrame, by_type: DataFrame, daily
     d = daily.agg(F.coalesce(F.min("day").cast("string"), F.lit("")).alias("def_first_day"),
                   F.coalesce(F.max("day").cast("string"), F.lit("")).alias("def_last_day"))
     n = term_table.agg(F.count(F.lit(1)).alias("def_terms"))
-    row = i.crossJoin(m).crossJoin(t).crossJoin(d).crossJoin(n).withColumn("def_rate", F.lit(float(rate)))
+    row = one_row(by_item.sparkSession, i, m, t, d, n).withColumn("def_rate", F.lit(float(rate)))
     return key_values(row.select("def_qty", "def_fee", "def_complaints", "def_items", "def_mfrs", "def_types",
                                  "def_rate", "def_first_day", "def_last_day", "def_terms"))

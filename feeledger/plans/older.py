@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.operators.scalars import one_row
 from feeledger.functions import distance_band_seven, lower_trim
 from feeledger.operators.sizing import broadcast_if_small
 from feeledger.sources import read_table
@@ -22,7 +23,7 @@ TOP_ITEMS = 500
 
 
 def older_fee_view(fee: DataFrame, sat_cities: DataFrame) -> DataFrame:
-    """Fee lines as the older dashboard saw them (R45)."""
+    """Fee lines as the older dashboard saw them."""
     c = (sat_cities.where(F.col("city").isNotNull())
          .groupBy(lower_trim("city").alias("_k")).agg(F.min("be_min_distance_km").alias("distance_km")))
     f = fee.withColumn("_k", lower_trim("outlet_city"))
@@ -96,14 +97,14 @@ def older_complaint_tables(complaints: DataFrame) -> dict[str, DataFrame]:
 
 
 def older_recall_by_mfr(parts: DataFrame) -> DataFrame:
-    """Recall notices per manufacturer (R70): returned quantity, fee, notices and items."""
+    """Recall notices per manufacturer: returned quantity, fee, notices and items."""
     return parts.groupBy("manufacturer").agg(
         F.sum("prn_qty").alias("return_qty"), F.sum(F.coalesce("recall_assistance_fee", F.lit(0.0))).alias("fee"),
         F.count(F.lit(1)).alias("notices"), F.countDistinct("item_id").alias("items"))
 
 
 def older_kpis(t: dict[str, DataFrame], contracts: DataFrame) -> DataFrame:
-    """The older headline row (R72), cross join of one-row aggregates."""
+    """The older headline row: one row of scalar subqueries over one-row aggregates."""
     d = t["o_sat_daily"].agg(F.sum("fee").alias("total_satellite_fee"), F.sum("qty").alias("total_sale_qty"),
                              F.sum("net_qty").alias("total_net_qty"), F.sum("returned").alias("total_sat_returned"),
                              F.sum("rows").alias("sat_rows"),
@@ -119,7 +120,7 @@ def older_kpis(t: dict[str, DataFrame], contracts: DataFrame) -> DataFrame:
                                     F.sum("gmv").alias("total_return_gmv")),
               contracts.agg(F.count(F.lit(1)).alias("n_contracts"),
                             F.countDistinct("manufacturer").alias("n_contract_mfrs"))]
-    return reduce(lambda a, b: a.crossJoin(b), counts, d)
+    return one_row(d.sparkSession, d, *counts)
 
 
 def older_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
