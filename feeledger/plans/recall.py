@@ -214,7 +214,14 @@ def recall_check_notes(checks: DataFrame) -> DataFrame:
                      F.format_string("fee %.2f is charged on lines not eligible for return to vendor",
                                      "ineligible_fee"),
                      when=F.col("ineligible_fee") > 0)
-    return err.unionByName(ok).unionByName(unrated).unionByName(inel)
+    off = note_rows(checks, "recall", "warning", "off-schedule rates",
+                    F.format_string("%d rated lines use rates off the 2.5 / 5 schedule (%s)", "off_schedule_lines",
+                                    F.array_join(F.transform("off_schedule_rates", lambda r: r.cast("string")), ", ")),
+                    when=F.col("off_schedule_lines") > 0)
+    zero = note_rows(checks, "recall", "info", "zero-quantity lines",
+                     F.format_string("%d lines carry no returned quantity", "zero_qty_lines"),
+                     when=F.col("zero_qty_lines") > 0)
+    return err.unionByName(ok).unionByName(unrated).unionByName(inel).unionByName(off).unionByName(zero)
 
 
 def prn_monthly(parts: DataFrame, entity_tokens: Sequence[str] | None = None) -> DataFrame:

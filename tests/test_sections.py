@@ -117,3 +117,9 @@ def test_build_meta_orders_notes_first(spark, sf_dir, scratch):
     kinds = list(m.kind)
     assert kinds.index("kpi") > max(i for i, k in enumerate(kinds) if k.startswith("note:"))
     assert kinds[-1] == "file"
+
+
+def test_recall_notes(spark, sf_dir):
+    n = recall.recall_check_notes(recall.run_recall_checks(spark, sf_dir)).toPandas()
+    assert {"fee identity", "off-schedule rates"} <= set(n.label)
+    assert set(n.level) <= {"error", "warning", "info"}
