@@ -76,6 +76,9 @@ def build_sat(spark, data_dir, out_dir) -> SectionResult:
         "sat_sources": satellite.satellite_sources(fee),
         "city_month": satellite.city_month(lines),
         "city_stats": satellite.city_stats(master, lines),
+        "sat_day_city_mfr": satellite.satellite_day_city_mfr(lines),
+        "dim_city": satellite.dim_city(lines), "dim_mfr": satellite.dim_mfr(lines),
+        "dim_item": satellite.dim_item(lines),
     }
     write_tables(tables, out_dir)
     t = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}

@@ -80,15 +80,7 @@ def satellite_cube(lines: DataFrame) -> DataFrame:
             .agg(F.round(F.sum("fee"), 2).alias("fee"), F.sum("net_qty_sold").alias("net_qty"),
                  F.sum("qty_sold").alias("qty_sold"), F.sum("qty_returned").alias("qty_returned"),
                  F.count(F.lit(1)).alias("n_rows")))
-    dc = label_dim(lines, "city_key", ["city_raw", "is_satellite", "distance_km"],
-                   [F.min("city_raw").alias("city"), F.max("is_satellite").alias("is_satellite"),
-                    F.max("distance_km").alias("distance_km")])
-    dm = label_dim(lines, "mfr_id", ["mfr", "contract_state"],
-                   [F.min("mfr").alias("mfr"), F.max("contract_state").alias("contract_state")])
-    di = label_dim(lines, "variant_id", ["item_name", "variant_mrp", "mrp_threshold", "bucket", "product_type"],
-                   [F.min("item_name").alias("item_name"), F.max("variant_mrp").alias("variant_mrp"),
-                    F.max("mrp_threshold").alias("mrp_threshold"), F.max("bucket").alias("bucket"),
-                    F.max("product_type").alias("product_type")])
+    dc, dm, di = dim_city(lines), dim_mfr(lines), dim_item(lines)
     out = null_safe_join(cube, dc, ["city_key"])
     out = null_safe_join(out, dm, ["mfr_id"])
     out = null_safe_join(out, di, ["variant_id"])
@@ -97,6 +89,33 @@ def satellite_cube(lines: DataFrame) -> DataFrame:
                       "contract_state", "fee", "net_qty", "qty_sold", "qty_returned", "n_rows")
 
 
+def dim_city(lines: DataFrame) -> DataFrame:
+    """City labels: any spelling, satellite flag and distance per city key."""
+    return label_dim(lines, "city_key", ["city_raw", "is_satellite", "distance_km"],
+                     [F.min("city_raw").alias("city"), F.max("is_satellite").alias("is_satellite"),
+                      F.max("distance_km").alias("distance_km")])
+
+
+def dim_mfr(lines: DataFrame) -> DataFrame:
+    """Manufacturer labels: any name and the greatest contract state."""
+    return label_dim(lines, "mfr_id", ["mfr", "contract_state"],
+                     [F.min("mfr").alias("mfr"), F.max("contract_state").alias("contract_state")])
+
+
+def dim_item(lines: DataFrame) -> DataFrame:
+    """Item labels: any name, MRP, threshold, bucket and product type."""
+    return label_dim(lines, "variant_id", ["item_name", "variant_mrp", "mrp_threshold", "bucket", "product_type"],
+                     [F.min("item_name").alias("item_name"), F.max("variant_mrp").alias("variant_mrp"),
+                      F.max("mrp_threshold").alias("mrp_threshold"), F.max("bucket").alias("bucket"),
+                      F.max("product_type").alias("product_type")])
+
+
+def satellite_day_city_mfr(lines: DataFrame) -> DataFrame:
+    """Daily fee per city and manufacturer with the scope, the grain of the daily trend."""
+    return (_sat_off(lines).groupBy("day", "city_key", "mfr_id", "scope")
+            .agg(F.round(F.sum("fee"), 2).alias("fee"), F.sum("net_qty_sold").alias("net_qty")))
+
+
 def run_satellite_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return satellite_cube(load_lines(spark, data_dir))
 

@@ -63,3 +63,15 @@ def test_ranking_period_and_paging(spark, sf_dir):
     page = satellite.satellite_city_ranking(m, lines, "2024-05", "2024-07", n=3, offset=2).toPandas()
     assert list(page["rank"]) == [3, 4, 5]
     assert list(page["city_key"]) == list(full["city_key"].iloc[2:5])
+
+
+def test_day_city_mfr_adds_up_to_trend(spark, sf_dir):
+    lines = cities.load_lines(spark, sf_dir)
+    g = satellite.satellite_day_city_mfr(lines).where("scope = 'sat'").groupBy("day").agg(F.sum("fee").alias("f"))
+    t = satellite.satellite_trend(lines).select("day", "fee_sat")
+    j = t.join(g, "day", "left").toPandas().fillna(0)
+    assert ((j.fee_sat - j.f).abs() <= 0.01 * (1 + j.f.abs() / 1000)).all()
+    dims = [satellite.dim_city(lines), satellite.dim_mfr(lines), satellite.dim_item(lines)]
+    keys = ["city_key", "mfr_id", "variant_id"]
+    for d, k in zip(dims, keys):
+        assert d.count() == lines.select(k).distinct().count()
