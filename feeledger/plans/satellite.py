@@ -329,14 +329,16 @@ def run_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_month(load_lines(spark, data_dir))
 
 
-def city_month_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the distinct counts: one small sketch per group
-    instead of the exact per-value shuffle; fee stays exact."""
+def city_month_approx(lines: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Sketch estimates of the distinct counts: one small, mergeable HLL sketch
+    (Apache DataSketches) per group and column instead of the exact
+    per-value shuffle; small groups stay exact (the sketch keeps a coupon list
+    until it fills). Fee stays exact."""
+    def est(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
     return (_month(lines).groupBy("month_date", "city_key")
-            .agg(F.round(F.sum("fee"), 2).alias("fee"),
-                 F.approx_count_distinct("outlet_id", rsd).cast("double").alias("outlets_est"),
-                 F.approx_count_distinct("mfr_id", rsd).cast("double").alias("mfrs_est"),
-                 F.approx_count_distinct("variant_id", rsd).cast("double").alias("items_est")))
+            .agg(F.round(F.sum("fee"), 2).alias("fee"), est("outlet_id").alias("outlets_est"),
+                 est("mfr_id").alias("mfrs_est"), est("variant_id").alias("items_est")))
 
 
 def run_city_month_approx(spark: SparkSession, data_dir: str) -> DataFrame:
