@@ -257,12 +257,18 @@ def headline_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/_kpis").select("section", "key", "value")
 
 
-def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_figures(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every section's headline figures as (section, key, value), computed
-    from the inputs without writing a build."""
+    from the inputs without writing a build. With ``work_dir`` the fee lines
+    are written there once and the satellite figures read them back."""
     parts = []
     master = cities.city_master(_read(spark, data_dir, "sat_cities"))
     lines = cities.fee_lines_wide(_read(spark, data_dir, "fee_actuals"), master)
+    if work_dir is not None:
+        path = f"{work_dir.rstrip('/')}/fee_lines"
+        write_table(lines.withColumn("month_date", F.trunc("day", "month")), work_dir, "fee_lines",
+                    partition_by=["month_date"])
+        lines = spark.read.parquet(path).drop("month_date")
     head = kpis.satellite_headline(master, satellite.city_stats(master, lines), satellite.satellite_cube(lines),
                                    satellite.satellite_daily(lines))
     parts.append(kpis.key_values(head).withColumn("section", F.lit("sat")))
@@ -310,7 +316,9 @@ def run_section_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return headline_figures(spark, data_dir)
+    from feeledger.session import work_root
+    import uuid
+    return headline_figures(spark, data_dir, f"{work_root(spark)}/figures-{uuid.uuid4().hex[:10]}")
 
 
 def meta(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -37,16 +37,33 @@ def older_fee_view(fee: DataFrame, sat_cities: DataFrame) -> DataFrame:
                     F.col("qty_returned").alias("returned"), F.col("net_qty_sold").alias("net_qty"))
 
 
+BASE_KEYS = ["day", "city", "manufacturer", "facility", "contract_state", "chain", "mrp_tier", "distance_km"]
+
+
+def older_base(v: DataFrame) -> DataFrame:
+    """The older view pre-aggregated to the finest grain any older table needs.
+
+    Every older satellite table is a roll-up of this one: sums and row counts
+    add up, and the mean rate is carried as a sum and a count of rates.
+    """
+    return v.groupBy(*BASE_KEYS).agg(
+        F.sum("fee").alias("fee"), F.sum("qty").alias("qty"), F.sum("net_qty").alias("net_qty"),
+        F.sum("returned").alias("returned"), F.count(F.lit(1)).alias("rows"),
+        F.sum("rate").alias("rate_sum"), F.count("rate").alias("rate_n"))
+
+
 def _sums(*names):
     m = {"fee": F.sum("fee"), "qty": F.sum("qty"), "net_qty": F.sum("net_qty"), "returned": F.sum("returned"),
-         "rows": F.count(F.lit(1))}
+         "rows": F.sum("rows")}
     return [m[n].alias(n) for n in names]
 
 
-def older_sat_tables(v: DataFrame, sat_cities: DataFrame) -> dict[str, DataFrame]:
+def older_sat_tables(base: DataFrame, sat_cities: DataFrame) -> dict[str, DataFrame]:
+    """The older satellite tables, rolled up from :func:`older_base`."""
+    v = base
     per_unit = F.try_divide(F.sum("fee"), F.sum("net_qty"))
     city = v.groupBy("city").agg(*_sums("fee", "qty", "net_qty", "returned"), F.max("distance_km").alias("distance_km"),
-                                 F.count(F.lit(1)).alias("rows"), per_unit.alias("fee_per_unit"))
+                                 F.sum("rows").alias("rows"), per_unit.alias("fee_per_unit"))
     listed = (sat_cities.select(F.col("city"), F.col("be_min_distance_km").alias("distance_km"),
                                 lower_trim("city").alias("_k")))
     city_k = city.select(lower_trim("city").alias("_k"), "fee", "qty", "net_qty", "rows")
@@ -66,7 +83,8 @@ def older_sat_tables(v: DataFrame, sat_cities: DataFrame) -> dict[str, DataFrame
         "o_sat_state": v.groupBy("contract_state").agg(*_sums("fee", "qty", "rows")),
         "o_sat_cities_list": cities_list,
         "o_sat_dist": v.groupBy(band.alias("band")).agg(*_sums("fee", "qty", "net_qty", "rows"),
-                                                        F.avg("rate").alias("avg_rate")),
+                                                        F.try_divide(F.sum("rate_sum"), F.sum("rate_n"))
+                                                        .alias("avg_rate")),
         "o_sat_city_mfr": v.groupBy("city", "manufacturer").agg(*_sums("fee", "qty")),
         "o_sat_city_daily": v.groupBy("city", "day").agg(*_sums("fee", "qty")),
         "o_sat_mfr_daily": v.groupBy("manufacturer", "day").agg(*_sums("fee", "qty")),
@@ -123,9 +141,17 @@ def older_kpis(t: dict[str, DataFrame], contracts: DataFrame) -> DataFrame:
     return one_row(d.sparkSession, d, *counts)
 
 
-def older_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def older_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> dict[str, DataFrame]:
+    """Every older table. With ``work_dir`` the pre-aggregated base is written
+    there once and every satellite table reads it back, so the fee fact is
+    scanned once instead of once per table."""
     fee, cities = read_table(spark, data_dir, "fee_actuals"), read_table(spark, data_dir, "sat_cities")
-    t = older_sat_tables(older_fee_view(fee, cities), cities)
+    base = older_base(older_fee_view(fee, cities))
+    if work_dir is not None:
+        path = f"{work_dir.rstrip('/')}/older_base"
+        base.write.mode("overwrite").parquet(path)
+        base = spark.read.parquet(path)
+    t = older_sat_tables(base, cities)
     t.update(older_complaint_tables(read_table(spark, data_dir, "complaint_returns")))
     t["o_recall_by_mfr"] = older_recall_by_mfr(read_table(spark, data_dir, "recall_parts"))
     t["o_kpis"] = older_kpis(t, read_table(spark, data_dir, "contract_master"))
@@ -147,7 +173,9 @@ def long_form(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_older_dashboard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return long_form(older_tables(spark, data_dir))
+    import uuid
+    from feeledger.session import work_root
+    return long_form(older_tables(spark, data_dir, f"{work_root(spark)}/older-{uuid.uuid4().hex[:10]}"))
 
 
 _OLDER_VIEW_SQL = """
