@@ -180,24 +180,34 @@ def _missing_note(spark: SparkSession, section: str, name: str, required: bool)
                      F.lit(f"dataset {name} is missing; the {section} section was not built"))
 
 
-def rebuild(spark: SparkSession, data_dir: str, out_dir: str, section: str) -> DataFrame:
+def rebuild(spark: SparkSession, data_dir: str, out_dir: str, section: str, keep_going: bool = False) -> DataFrame:
     """Build one section: its tables, and its rows of ``_notes`` and ``_kpis`` only.
 
-    Returns the section's notes.
+    Returns the section's notes. A rejected contract export raises, unless
+    ``keep_going`` (as in a full build), where it becomes an error note.
     """
     if section not in BUILDERS:
         raise ValueError(f"section must be one of {SECTIONS}")
     out_dir = out_dir.rstrip("/")
     missing = [n for n in SECTION_INPUTS[section] if _missing(data_dir, n)]
+    no_kv = spark.createDataFrame([], "key string, value string")
     if missing:
         if any(n in REQUIRED for n in missing):
             raise FileNotFoundError(f"required dataset(s) missing: {missing}")
         notes = union_notes(spark, [_missing_note(spark, section, n, False) for n in missing])
-        kv = spark.createDataFrame([], "key string, value string")
+        kv = no_kv
     else:
-        res = BUILDERS[section](spark, data_dir, out_dir)
-        notes = res.notes if res.notes is not None else empty_notes(spark)
-        kv = res.kpis if res.kpis is not None else spark.createDataFrame([], "key string, value string")
+        try:
+            res = BUILDERS[section](spark, data_dir, out_dir)
+        except contracts.DuplicateContracts as exc:
+            if not keep_going:
+                raise
+            # A rejected input fails only its own section; the rest of the build goes on.
+            notes = note_rows(spark.range(1), section, "error", "section not built", F.lit(str(exc)))
+            kv = no_kv
+        else:
+            notes = res.notes if res.notes is not None else empty_notes(spark)
+            kv = res.kpis if res.kpis is not None else no_kv
     write_section_rows(notes.drop("section"), out_dir, "_notes", section)
     write_section_rows(kv, out_dir, "_kpis", section)
     return spark.read.parquet(f"{out_dir}/_notes").where(F.col("section") == section)
@@ -230,7 +240,7 @@ def full_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build every section, the provenance manifest and the file audit; return the catalogue."""
     out_dir = out_dir.rstrip("/")
     for section in SECTIONS:
-        rebuild(spark, data_dir, out_dir, section)
+        rebuild(spark, data_dir, out_dir, section, keep_going=True)
     write_table(provenance(spark, data_dir), out_dir, "_provenance")
     fee = read_table(spark, data_dir, "fee_actuals").select("src_file", F.to_date("insert_ds_ist").alias("day"))
     files = {"fee": fee}
@@ -307,8 +317,8 @@ def run_section_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     import uuid
     out = f"{work_root(spark)}/build-{uuid.uuid4().hex[:10]}"
     for section in ("cities", "contracts", "recall"):
-        rebuild(spark, data_dir, out, section)
-    rebuild(spark, data_dir, out, "recall")
+        rebuild(spark, data_dir, out, section, keep_going=True)
+    rebuild(spark, data_dir, out, "recall", keep_going=True)
     notes = spark.read.parquet(f"{out}/_notes").select(
         "section", F.lit("note").alias("kind"), F.col("label").alias("key"), F.col("note").alias("value"))
     kv = spark.read.parquet(f"{out}/_kpis").select("section", F.lit("kpi").alias("kind"), "key", "value")
