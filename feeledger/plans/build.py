@@ -180,36 +180,42 @@ def _missing_note(spark: SparkSession, section: str, name: str, required: bool)
                      F.lit(f"dataset {name} is missing; the {section} section was not built"))
 
 
-def rebuild(spark: SparkSession, data_dir: str, out_dir: str, section: str, keep_going: bool = False) -> DataFrame:
-    """Build one section: its tables, and its rows of ``_notes`` and ``_kpis`` only.
-
-    Returns the section's notes. A rejected contract export raises, unless
-    ``keep_going`` (as in a full build), where it becomes an error note.
-    """
+def _section(spark: SparkSession, data_dir: str, out_dir: str, section: str,
+             keep_going: bool) -> tuple[DataFrame, DataFrame]:
+    """Write one section's tables; return its notes and key-value figures."""
     if section not in BUILDERS:
         raise ValueError(f"section must be one of {SECTIONS}")
-    out_dir = out_dir.rstrip("/")
     missing = [n for n in SECTION_INPUTS[section] if _missing(data_dir, n)]
     no_kv = spark.createDataFrame([], "key string, value string")
     if missing:
         if any(n in REQUIRED for n in missing):
             raise FileNotFoundError(f"required dataset(s) missing: {missing}")
-        notes = union_notes(spark, [_missing_note(spark, section, n, False) for n in missing])
-        kv = no_kv
-    else:
-        try:
-            res = BUILDERS[section](spark, data_dir, out_dir)
-        except contracts.DuplicateContracts as exc:
-            if not keep_going:
-                raise
-            # A rejected input fails only its own section; the rest of the build goes on.
-            notes = note_rows(spark.range(1), section, "error", "section not built", F.lit(str(exc)))
-            kv = no_kv
-        else:
-            notes = res.notes if res.notes is not None else empty_notes(spark)
-            kv = res.kpis if res.kpis is not None else no_kv
+        return union_notes(spark, [_missing_note(spark, section, n, False) for n in missing]), no_kv
+    try:
+        res = BUILDERS[section](spark, data_dir, out_dir)
+    except contracts.DuplicateContracts as exc:
+        if not keep_going:
+            raise
+        # A rejected input fails only its own section; the rest of the build goes on.
+        return note_rows(spark.range(1), section, "error", "section not built", F.lit(str(exc))), no_kv
+    notes = res.notes if res.notes is not None else empty_notes(spark)
+    return notes, (res.kpis if res.kpis is not None else no_kv)
+
+
+def _write_section_rows(out_dir: str, section: str, notes: DataFrame, kv: DataFrame) -> None:
     write_section_rows(notes.drop("section"), out_dir, "_notes", section)
     write_section_rows(kv, out_dir, "_kpis", section)
+
+
+def rebuild(spark: SparkSession, data_dir: str, out_dir: str, section: str, keep_going: bool = False) -> DataFrame:
+    """Build one section: its tables, and its rows of ``_notes`` and ``_kpis`` only.
+
+    Returns the section's notes. A rejected contract export raises, unless
+    ``keep_going`` (as in a full build), where it becomes an error note.
+    """
+    out_dir = out_dir.rstrip("/")
+    notes, kv = _section(spark, data_dir, out_dir, section, keep_going)
+    _write_section_rows(out_dir, section, notes, kv)
     return spark.read.parquet(f"{out_dir}/_notes").where(F.col("section") == section)
 
 
@@ -238,9 +244,18 @@ def catalogue(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
 
 def full_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build every section, the provenance manifest and the file audit; return the catalogue."""
+    from concurrent.futures import ThreadPoolExecutor
     out_dir = out_dir.rstrip("/")
+    # The city master comes first (the satellite section reads it); the other
+    # sections are independent jobs and run side by side. Notes and figures
+    # are written after all sections finish, one section partition at a time.
+    done = {"cities": _section(spark, data_dir, out_dir, "cities", True)}
+    rest = [s for s in SECTIONS if s != "cities"]
+    with ThreadPoolExecutor(max_workers=len(rest)) as pool:
+        futures = {s: pool.submit(_section, spark, data_dir, out_dir, s, True) for s in rest}
+        done.update({s: f.result() for s, f in futures.items()})
     for section in SECTIONS:
-        rebuild(spark, data_dir, out_dir, section, keep_going=True)
+        _write_section_rows(out_dir, section, *done[section])
     write_table(provenance(spark, data_dir), out_dir, "_provenance")
     fee = read_table(spark, data_dir, "fee_actuals").select("src_file", F.to_date("insert_ds_ist").alias("day"))
     files = {"fee": fee}
