@@ -64,7 +64,8 @@ def build_sat(spark, data_dir, out_dir) -> SectionResult:
     # Month partitions, days clustered inside them: month rollups read whole
     # partitions and day ranges prune on the row-group statistics of ``day``.
     wide = cities.fee_lines_wide(fee, master).withColumn("month_date", F.trunc("day", "month"))
-    write_table(wide.sortWithinPartitions("month_date", "day"), out_dir, "fee_lines", partition_by=["month_date"])
+    write_table(wide.sortWithinPartitions("month_date", "day"), out_dir, "fee_lines", partition_by=["month_date"],
+                max_records_per_file=5_000_000)
     lines = spark.read.parquet(f"{out_dir}/fee_lines").drop("month_date")
     tables = {
         "sat_cube": satellite.satellite_cube(lines),
