@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from feeledger.functions import norm_key, distance_band, band_order, day_of
 from feeledger.operators.notes import note_rows
-from feeledger.operators.sizing import broadcast_if_small
 from feeledger.sources import read_table
 
 # DuckDB key and band expressions used by the SQL statements of this package.
@@ -90,10 +89,17 @@ def city_master_notes(master: DataFrame) -> DataFrame:
                      when=F.col("keys") > 0)
 
 
-def fee_lines_wide(fee_actuals: DataFrame, master: DataFrame) -> DataFrame:
-    """Fee lines with the label columns kept (item, outlet and facility names)."""
-    cm = broadcast_if_small(master.select("city_key", F.col("distance_km").alias("_m_distance"),
-                                          F.lit(True).alias("_on_list")), 1_000_000)
+def fee_lines_wide(fee_actuals: DataFrame, master: DataFrame, master_is_small: bool | None = None) -> DataFrame:
+    """Fee lines with the label columns kept (item, outlet and facility names).
+
+    The city master is broadcast when it is proven small: by a bounded probe,
+    or by the caller's earlier probe (``master_is_small``), so a stream does
+    not probe the same static lookup in every micro-batch.
+    """
+    from feeledger.operators.sizing import fits
+    m = master.select("city_key", F.col("distance_km").alias("_m_distance"), F.lit(True).alias("_on_list"))
+    small = fits(m, 1_000_000) if master_is_small is None else master_is_small
+    cm = F.broadcast(m) if small else m
     f = fee_actuals.select(
         day_of("insert_ds_ist").alias("day"),
         F.col("manufacturer_id_x").alias("mfr_id"),
