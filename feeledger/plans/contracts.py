@@ -298,3 +298,27 @@ def run_contract_list(spark, data_dir):
 
 def run_contract_search(spark, data_dir):
     return contract_search(run_contract_list(spark, data_dir))
+
+
+CONTRACT_TIMELINE_SQL = """
+SELECT strftime(CAST(execution_date AS DATE), '%Y-%m') AS month,
+       date_trunc('month', CAST(execution_date AS DATE))::DATE AS month_date, contract_state,
+       count(*) AS contracts, count(DISTINCT manufacturer_id) AS mfrs
+FROM contract_master WHERE execution_date IS NOT NULL GROUP BY ALL
+"""
+
+
+def run_contract_clauses(spark, data_dir):
+    return contract_clauses(load_contracts(spark, data_dir))
+
+
+def run_contract_dims(spark, data_dir):
+    return contract_dims(load_contracts(spark, data_dir))
+
+
+def run_contract_terms(spark, data_dir):
+    return contract_terms(load_contracts(spark, data_dir))
+
+
+def run_contract_timeline(spark, data_dir):
+    return contract_timeline(load_contracts(spark, data_dir))

@@ -309,3 +309,17 @@ def recall_rate(lines: DataFrame) -> DataFrame:
     return (lines.where(~F.col("excluded")).groupBy(F.col("rate_contract").alias("rate"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"),
                  F.round(F.sum("fee"), 2).alias("fee"), F.countDistinct("contract_id").alias("contracts")))
+
+
+RECALL_MONTH_TOTAL_SQL = f"""WITH m AS ({RECALL_MONTH_SQL})
+SELECT month, min(month_date) AS month_date, round(sum(fee), 2) AS fee, sum(qty) AS qty,
+       sum(qty_charged) AS qty_charged, sum(qty_unrated) AS qty_unrated, sum(lines) AS lines,
+       sum(lines_charged) AS lines_charged, count(DISTINCT mfr_id) FILTER (WHERE qty_charged > 0) AS mfrs_charged,
+       count(DISTINCT item_id) FILTER (WHERE qty_charged > 0) AS items_charged,
+       round(sum(fee) / nullif(sum(qty_charged), 0), 2) AS rate_eff
+FROM m GROUP BY month
+"""
+
+
+def run_recall_month_total(spark, data_dir):
+    return recall_month_total(run_recall_month(spark, data_dir))

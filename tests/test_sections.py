@@ -123,3 +123,22 @@ def test_recall_notes(spark, sf_dir):
     n = recall.recall_check_notes(recall.run_recall_checks(spark, sf_dir)).toPandas()
     assert {"fee identity", "off-schedule rates"} <= set(n.label)
     assert set(n.level) <= {"error", "warning", "info"}
+
+
+def test_contract_rollups_against_pandas(spark, sf_dir):
+    import pandas as pd
+    pdf = pd.read_parquet(f"{sf_dir}/contract_master.parquet")
+    def yes(s):
+        return s.fillna("").str.strip().str.upper() == "YES"
+    cl = contracts.run_contract_clauses(spark, sf_dir).toPandas().set_index("clause")
+    for key, *_ in contracts.CLAUSES:
+        if key in pdf.columns:
+            assert cl.loc[key, "enabled"] == yes(pdf[key]).sum()
+            assert cl.loc[key, "contracts"] == len(pdf)
+    dims = contracts.run_contract_dims(spark, sf_dir).toPandas()
+    for dim in dims.dim.unique():
+        assert dims[dims.dim == dim].contracts.sum() == len(pdf)
+    terms = contracts.run_contract_terms(spark, sf_dir).toPandas()
+    num = pd.to_numeric(pdf["rtv_days"].str.strip(), errors="coerce")
+    num = num[pdf["rtv_days"].str.strip().str.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)").fillna(False)]
+    assert terms[terms.term == "rtv_days"].contracts.sum() == num.notna().sum()
