@@ -140,5 +140,5 @@ def test_contract_rollups_against_pandas(spark, sf_dir):
         assert dims[dims.dim == dim].contracts.sum() == len(pdf)
     terms = contracts.run_contract_terms(spark, sf_dir).toPandas()
     num = pd.to_numeric(pdf["rtv_days"].str.strip(), errors="coerce")
-    num = num[pdf["rtv_days"].str.strip().str.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)").fillna(False)]
+    num = num[pdf["rtv_days"].str.strip().str.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", na=False)]
     assert terms[terms.term == "rtv_days"].contracts.sum() == num.notna().sum()
