@@ -25,11 +25,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{base}/{name}"
 
 
+def _hive_partitioned(path: str) -> bool:
+    """True when a local folder holds ``key=value`` sub-folders (partition columns)."""
+    if "://" in path or not os.path.isdir(path):
+        return False
+    return any("=" in n for n in os.listdir(path) if not n.startswith(("_", ".")))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one dataset by name; folders are read recursively."""
+    """Read one dataset by name.
+
+    A folder of extract parts (plain sub-folders such as one per month) is
+    read recursively; a folder partitioned as ``key=value`` keeps its
+    partition columns.
+    """
     path = table_path(data_dir, name)
     reader = spark.read
-    if not path.endswith(".parquet"):
+    if not path.endswith(".parquet") and not _hive_partitioned(path):
         reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
 

@@ -77,3 +77,16 @@ def test_older_options(spark, sf_dir):
     o = older.older_filter_options(older.older_tables(spark, sf_dir)).toPandas()
     assert set(o.option) == {"city", "manufacturer", "complaint_type"}
     assert (o.groupby("option")["rank"].max() <= 200).all()
+
+
+def test_read_table_layouts(spark, tiny_dir, scratch):
+    from feeledger.sources import read_table
+    base = spark.read.parquet(f"{tiny_dir}/recall_parts.parquet")
+    # month sub-folders of part files, and a key=value partitioned folder
+    base.where("duration < '2024-06-01'").write.parquet(f"{scratch}/a/recall_parts/2024-05")
+    base.where("duration >= '2024-06-01' OR duration IS NULL").write.parquet(f"{scratch}/a/recall_parts/2024-06")
+    assert read_table(spark, f"{scratch}/a", "recall_parts").count() == base.count()
+    base.withColumn("m", F.date_format("duration", "yyyy-MM")).write.partitionBy("m").parquet(
+        f"{scratch}/b/recall_parts")
+    back = read_table(spark, f"{scratch}/b", "recall_parts")
+    assert "m" in back.columns and back.count() == base.count()
