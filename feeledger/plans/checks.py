@@ -162,3 +162,30 @@ def shares(df: DataFrame, value: str, digits: int = 1) -> DataFrame:
     total = df.agg(F.sum(value).alias("_total"))
     return (with_scalars(df, total)
             .withColumn("pct", F.round(F.try_divide(100.0 * F.col(value), F.col("_total")), digits)).drop("_total"))
+
+
+def _drift_sql() -> str:
+    from feeledger.plans.recall import RECALL_LINES_SQL
+    return f"""WITH l AS ({RECALL_LINES_SQL}),
+a AS (SELECT sum(qty) AS qty, sum(qty_charged) AS qty_charged, sum(fee) AS fee,
+             sum(qty_charged * coalesce(rate_contract, 0)) AS expected FROM l WHERE NOT excluded)
+SELECT qty, qty_charged, CASE WHEN qty = 0 THEN NULL ELSE qty_charged / qty END AS chargeable_share,
+       round(fee, 2) AS fee, round(expected, 2) AS expected_fee, round(abs(fee - expected), 4) AS drift,
+       coalesce(CASE WHEN qty = 0 THEN NULL ELSE qty_charged / qty END, 0) < 0.01 AS low_share,
+       abs(fee - expected) >= 1.0 AS drifted
+FROM a
+"""
+
+
+RECALL_DRIFT_SQL = _drift_sql()
+
+FAN_OUT_PROBES_SQL = """
+WITH p1 AS (SELECT variant_id, count(DISTINCT manufacturer_id_x) AS n FROM fee_actuals GROUP BY 1),
+p2 AS (SELECT contract_id, count(DISTINCT mapped_id) AS n FROM contract_links WHERE mapping_type = 'MANUFACTURER'
+       GROUP BY 1),
+p3 AS (SELECT invoice_id, count(DISTINCT payment_id) AS n FROM vendor_invoices GROUP BY 1)
+SELECT 'manufacturers per item' AS probe, count(*) AS keys, count(*) FILTER (WHERE n > 1) AS keys_over_one,
+       max(n) AS max_fan_out FROM p1
+UNION ALL SELECT 'manufacturers per contract', count(*), count(*) FILTER (WHERE n > 1), max(n) FROM p2
+UNION ALL SELECT 'payments per invoice', count(*), count(*) FILTER (WHERE n > 1), max(n) FROM p3
+"""

@@ -90,3 +90,10 @@ def test_read_table_layouts(spark, tiny_dir, scratch):
         f"{scratch}/b/recall_parts")
     back = read_table(spark, f"{scratch}/b", "recall_parts")
     assert "m" in back.columns and back.count() == base.count()
+
+
+@pytest.mark.parametrize("name", ["recall_drift", "fan_out_probes"])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_probes_match_sql(spark, sf_dir, odd_dir, name, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(getattr(checks, f"run_{name}")(spark, d), duck(d, getattr(checks, f"{name.upper()}_SQL")))
