@@ -77,3 +77,12 @@ def compact(spark: SparkSession, state_dir: str, snapshot_dir: str) -> DataFrame
     lineage of many small batch partitions)."""
     keyword_results(spark, state_dir).write.mode("overwrite").parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
+
+
+def dropped_note(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One note with the rows left out so far as loaded outside the window."""
+    from feeledger.operators.notes import note_rows
+    agg = dropped_rows(spark, state_dir).agg(F.sum("dropped_rows").alias("d"), F.sum("keyword_rows").alias("k"))
+    return note_rows(agg, "ads", "info", "late or early loads",
+                     F.format_string("%d of %d keyword rows were loaded outside [day - 30, day + 1] and not counted",
+                                     F.coalesce("d", F.lit(0)), F.coalesce("k", F.lit(0))))
