@@ -142,3 +142,13 @@ def test_contract_rollups_against_pandas(spark, sf_dir):
     num = pd.to_numeric(pdf["rtv_days"].str.strip(), errors="coerce")
     num = num[pdf["rtv_days"].str.strip().str.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", na=False)]
     assert terms[terms.term == "rtv_days"].contracts.sum() == num.notna().sum()
+
+
+def test_contract_load_keeps_missing_optional_columns(spark, sf_dir):
+    from feeledger.sources import read_table
+    raw = read_table(spark, sf_dir, "contract_master").drop("po_clubbing", "clause_comments")
+    out = contracts.contract_load(raw)
+    assert out.columns[-1] == "mfr_key" and "po_clubbing" in out.columns
+    assert out.where(F.col("po_clubbing").isNotNull()).count() == 0
+    notes = contracts.missing_clause_notes(raw).toPandas()
+    assert any("po_clubbing" in n for n in notes.note)
