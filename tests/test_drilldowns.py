@@ -99,3 +99,32 @@ def test_optin_list_and_modes(spark, sf_dir):
     kept = optin.optin_mode(sat, st, "in").count()
     out = optin.optin_mode(sat, st, "out").count()
     assert kept + out == sat.count()
+
+
+def test_views_run_and_hold_together(spark, sf_dir):
+    from feeledger.plans import cities as c, defects, kam, recall, remarks, satellite
+    from feeledger.sources import read_table
+    lines = load_lines(spark, sf_dir)
+    cube = satellite_cube(lines)
+    stats = satellite.city_stats(c.load_master(spark, sf_dir), lines)
+    v = drilldowns.city_validation_lists(stats, limit=5).toPandas()
+    assert set(v.side) <= {"off_list_with_fee", "listed_without_fee"} and (v.groupby("side").size() <= 5).all()
+    fac = drilldowns.sat_facilities(satellite.satellite_facility(lines), limit=10).toPandas()
+    assert len(fac) <= 10 and fac.fee.is_monotonic_decreasing
+    item = cube.where("is_satellite").orderBy("variant_id").first()
+    hits = drilldowns.exclusion_search(cube, item.variant_id).toPandas()
+    assert item.variant_id in set(hits.variant_id)
+    assert drilldowns.exclusion_search(cube, "x").count() == 0
+    coords = stats.select("city_key", F.lit(77.0).alias("lon"), F.lit(12.0).alias("lat"), F.lit("KA").alias("state"))
+    assert drilldowns.city_map(stats, coords).where(F.col("lat").isNull()).count() == 0
+    cm = read_table(spark, sf_dir, "contract_master")
+    month = kam.kam_accrual(cm)
+    live = drilldowns.kam_kpis_live(month).first()
+    assert live.fee_all >= live.fee_billable >= live.fee_approved
+    assert drilldowns.kam_states(kam.kam_contracts(cm)).agg(F.sum("contracts")).first()[0] == \
+        kam.kam_contracts(cm).count()
+    tot = recall.recall_month_total(recall.run_recall_month(spark, sf_dir))
+    assert drilldowns.recall_monthly(tot, "2024-05", "2024-06").count() <= 2
+    tr = remarks.terms(remarks.tokenize(defects.load_defect_lines(spark, sf_dir, keep_remarks=True)))
+    q = drilldowns.defect_terms_query(remarks.defect_terms(tr), remarks.defect_type_terms(tr), ngram=1, limit=7)
+    assert q.count() <= 7
