@@ -189,3 +189,21 @@ SELECT 'manufacturers per item' AS probe, count(*) AS keys, count(*) FILTER (WHE
 UNION ALL SELECT 'manufacturers per contract', count(*), count(*) FILTER (WHERE n > 1), max(n) FROM p2
 UNION ALL SELECT 'payments per invoice', count(*), count(*) FILTER (WHERE n > 1), max(n) FROM p3
 """
+
+
+def run_keyword_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feeledger.plans.marketing import run_keyword_category
+    return keyword_dominance(run_keyword_category(spark, data_dir))
+
+
+def run_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapping_coverage(read_table(spark, data_dir, "order_lines"))
+
+
+MAPPING_COVERAGE_SQL = """
+WITH p AS (SELECT product_id, bool_or(l0_category IS NOT NULL AND l1_category IS NOT NULL
+                                      AND l2_category IS NOT NULL) AS mapped FROM order_lines GROUP BY 1)
+SELECT count(*) AS products, count(*) FILTER (WHERE mapped) AS mapped,
+       round(100.0 * count(*) FILTER (WHERE mapped) / count(*), 2) AS pct_mapped
+FROM p
+"""
