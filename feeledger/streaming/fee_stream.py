@@ -65,3 +65,9 @@ def ingested_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 def fee_stream_daily(spark: SparkSession, state_dir: str) -> DataFrame:
     """Daily totals per scope over every line ingested so far."""
     return satellite_daily(ingested_lines(spark, state_dir))
+
+
+def fee_stream_notes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Data-quality notes over every line ingested so far (fee identity breaks)."""
+    from feeledger.plans.cities import fee_line_notes
+    return fee_line_notes(ingested_lines(spark, state_dir))
