@@ -28,7 +28,9 @@ GROUPS = 32
 # Points in a box of the tree.
 BOX = 32
 # Widespread shingles that are filed last; this bounds what every task is sent.
-COMMON = 200_000
+COMMON = 500_000
+# Shingles that a task counts at once to find those.
+COUNTED = 4_000_000
 # First filed shingles a point carries, so a pair that shares several is found once.
 CARRIED = 8
 
@@ -85,8 +87,10 @@ class CountTree:
         shared = np.minimum(counts, one).sum(axis=1, dtype=np.int64)
         return shared * (100 + self.percent) >= self.percent * (sizes + size)
 
-    def pairs(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each point with the points before it that may be alike."""
+    def pairs(self, groups: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+        """Each point with the points before it that may be alike: those of other ``groups``,
+        or without groups only the likeliest."""
+        groups = groups if groups is None else groups[self.order]
         for i in range(1, len(self.sizes)):
             one, size = self.counts[i], self.sizes[i]
             boxes = np.arange(i // BOX + 1)
@@ -94,37 +98,65 @@ class CountTree:
                 boxes = boxes[self.reach(self.most[boxes], self.least_size[boxes], one, size)]
             near = (boxes[:, None] * BOX + np.arange(BOX)).ravel()
             near = near[near < i]
+            if groups is not None:
+                near = near[groups[near] != groups[i]]
             near = near[self.reach(self.counts[near], self.sizes[near], one, size)]
+            if groups is None and len(near):
+                near = near[[np.argmax(np.minimum(self.counts[near], one).sum(axis=1) / (self.sizes[near] + size))]]
             if len(near):
                 yield self.order[i], self.order[near]
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles that stand in a hundredth or more of the documents of several slices, ``COMMON`` at most.
+    """Shingles that stand in a thousandth or more of some thousand documents, ``COMMON`` at most.
 
     They only set the order of filing, which speeds up the search and does not
     change its result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+
+        def often() -> pa.RecordBatch:
+            found, times = np.unique(np.concatenate(held), return_counts=True)
+            many = times >= max(4, rows // 1000)
+            return pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(times[many])], names=["shingle", "times"])
+
         for batch in batches:
             for part in texts.slices(batch, 0):
-                hashes, at = shingle_sets(part.column(0), size)
-                found, times = np.unique(hashes, return_counts=True)
-                often = times >= max(3, part.num_rows // 100)
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])],
-                                                 names=["shingle", "times"])
+                held.append(shingle_sets(part.column(0), size)[0])
+                rows += part.num_rows
+                if sum(map(len, held)) >= COUNTED:
+                    yield often()
+                    held, rows = [], 0
+        if held:
+            yield often()
 
     rows = docs.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle") \
-        .agg(F.sum("times").alias("times"), F.count("*").alias("slices")).where("slices > 1") \
-        .orderBy(F.desc("times"), "shingle").limit(COMMON).select("shingle").toArrow()
+        .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(COMMON).select("shingle").toArrow()
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
 
+def fine_counts(hashes: np.ndarray) -> bytes:
+    """Counts of one set in so many groups that each holds a few shingles; a byte each, 255 for more."""
+    groups = 1 << max(4, int(len(hashes) // 4).bit_length())
+    return np.minimum(np.bincount((hashes % np.uint64(groups)).astype(np.int64), minlength=groups), 255).astype(np.uint8).tobytes()
+
+
+def may_be_alike(left: bytes, right: bytes, sizes: int, percent: int) -> bool:
+    """The bound on the overlap over fine counts; the longer list is folded to the shorter one."""
+    a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (left, right))
+    if max(a.max(), b.max()) == 255:
+        return True
+    groups = min(len(a), len(b))
+    shared = np.minimum(a.reshape(-1, groups).sum(axis=0), b.reshape(-1, groups).sum(axis=0)).sum()
+    return (100 + percent) * shared >= percent * sizes
+
+
 def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Sets of the documents, and links between sets that are alike.
 
     ``docs`` has ``doc`` and ``text``. Returns (doc, set, n_shingles) for each
-    document with shingles, and (a, b) for each linked pair of different sets.
+    document with shingles, and pairs (a, b) of linked sets, enough of them to connect every set with all that it reaches.
     """
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(common_shingles(docs, size))
@@ -142,40 +174,54 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(set_names(hashes, at)), pa.array(count),
                      pa.array([g.tobytes() for g in groups], pa.binary()),
+                     pa.array([fine_counts(hashes[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(lists), pa.array(shingle.view(np.int64)))],
-                    names=["doc", "set", "n_shingles", "counts", "filed"])
+                    names=["doc", "set", "n_shingles", "counts", "fine", "filed"])
 
-    docs.mapInArrow(points, "doc long, set long, n_shingles long, counts binary, filed array<long>") \
+    docs.mapInArrow(points, "doc long, set long, n_shingles long, counts binary, fine binary, filed array<long>") \
         .where("n_shingles > 0").write.parquet(f"{folder}/points")
     points_ = spark.read.parquet(f"{folder}/points")
     one_each = points_.groupBy("set").agg(F.min("doc").alias("doc"))
     distinct = points_.join(one_each, ["set", "doc"], "left_semi")
     entries = distinct.select("set", F.explode("filed").alias("shingle"))
-    met = entries.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
+    met = entries.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("members")).where("low < high")
     meeting = entries.join(met, "shingle", "left_semi") \
         .join(distinct.select("set", "n_shingles", "counts", F.slice("filed", 1, CARRIED).alias("carried")), "set")
 
-    def search(group: pa.Table) -> pa.Table:
-        names = group.column("set").to_numpy()
-        if len(names) > 1:
-            names, first = np.unique(names, return_index=True)
-            group = group.take(first)
-        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
-        shingle = group.column("shingle")[0].as_py()
-        carried = [set(c) for c in group.column("carried").to_pylist()]
-        ranks = [sorted(c, key=lambda s: s & (1 << 64) - 1) for c in group.column("carried").to_pylist()]
-        out = []
-        for i, near in CountTree(counts, group.column("n_shingles").to_numpy(), percent).pairs():
-            for j in near.tolist():
-                both = [s for s in ranks[i] if s in carried[j]]
-                if not both or both[0] == shingle:  # else another of their common shingles reports them
-                    out.append((names[min(i, j)], names[max(i, j)]))
-        a, b = zip(*out) if out else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    meeting.groupBy("shingle").applyInArrow(search, "a long, b long").distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(one_each, "set")
+    def search(batches: Iterator[pa.RecordBatch], grouped: bool = False) -> Iterator[pa.RecordBatch]:
+        for batch in texts.whole_groups(batches, "shingle"):
+            shingle, names, sizes = (batch.column(c).to_numpy() for c in ("shingle", "set", "n_shingles"))
+            counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
+            lists = batch.column("carried")
+            length = lists.value_lengths().to_numpy()
+            carried = np.arange(len(names) * CARRIED).reshape(-1, CARRIED)  # fillers that meet no other
+            carried[np.arange(CARRIED) < length[:, None]] = lists.flatten().to_numpy()
+            heads = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]))
+            ends = np.append(heads[1:], len(shingle))
+            end_of = np.repeat(ends, ends - heads)
+            small = np.repeat(ends - heads <= BOX, ends - heads)
+            found = []
+            for step in () if grouped else range(1, BOX):  # groups that fit in one box: neighbours at each distance
+                i = np.flatnonzero(small & (np.arange(len(shingle)) + step < end_of))
+                if not len(i):
+                    break
+                shared = np.minimum(counts[i], counts[i + step]).sum(axis=1)
+                found.append((near := i[shared * (100 + percent) >= percent * (sizes[i] + sizes[i + step])], near + step))
+            top = batch.column("top").to_numpy() if grouped else None
+            for head, end in zip(heads, ends):
+                if end - head > BOX:
+                    of_group = top[head:end] if grouped else None
+                    found += [(np.full(len(near), head + i), head + near) for i, near in
+                              CountTree(counts[head:end], sizes[head:end], percent).pairs(of_group)]
+            i, j = (np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]) for k in (0, 1))
+            for at in range(0, len(i), 100_000):
+                a, b = i[at:at + 100_000], j[at:at + 100_000]
+                both = (carried[a][:, :, None] == carried[b][:, None, :]).any(axis=2)
+                first = carried[a, both.argmax(axis=1)]
+                once = ~both.any(axis=1) | (first == shingle[a])  # else another common shingle reports the pair
+                once |= not grouped and end_of[a] - a > BOX
+                a, b = names[a[once]], names[b[once]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,13 +231,41 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
                     [pa.array(set_names(hashes, at)), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)))],
                     names=["set", "shingles"])
 
-    docs.join(wanted.select("doc"), "doc", "left_semi").mapInArrow(contents, "set long, shingles array<long>") \
-        .dropDuplicates(["set"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    shared = F.size(F.array_intersect("left", "right"))
-    links = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b") \
-        .where((100 + percent) * shared >= percent * (F.size("left") + F.size("right"))).select("a", "b")
-    return points_.select("doc", "set", "n_shingles"), links
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right, sizes = (batch.column(c).to_pylist() for c in ("left", "right", "sizes"))
+            near = [may_be_alike(*x, percent) for x in zip(left, right, sizes)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    def verified(rough: DataFrame, step: str) -> DataFrame:
+        """Those of the pairs that are alike, first by fine counts and then by their shingles."""
+        rough.join(fine.toDF("a", "size", "left"), "a").join(fine.toDF("b", "other", "right"), "b") \
+            .select("a", "b", "left", "right", (F.col("size") + F.col("other")).alias("sizes")) \
+            .mapInArrow(narrow, "a long, b long").write.parquet(f"{folder}/pairs-{step}")
+        pairs = spark.read.parquet(f"{folder}/pairs-{step}")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(one_each, "set")
+        docs.join(wanted.select("doc"), "doc", "left_semi").mapInArrow(contents, "set long, shingles array<long>") \
+            .dropDuplicates(["set"]).write.parquet(f"{folder}/sets-{step}")
+        sets = spark.read.parquet(f"{folder}/sets-{step}")
+        shared = F.size(F.array_intersect("left", "right"))
+        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b") \
+            .where((100 + percent) * shared >= percent * (F.size("left") + F.size("right"))).select("a", "b") \
+            .write.parquet(f"{folder}/links-{step}")
+        return spark.read.parquet(f"{folder}/links-{step}")
+
+    fine = distinct.select("set", "n_shingles", "fine")
+    sorted_ = meeting.repartition("shingle").sortWithinPartitions("shingle")
+    links = verified(sorted_.mapInArrow(search, "a long, b long").distinct(), "first")
+    # In a large tree every document has been compared with its likeliest partner only. Now that
+    # most of it is grouped, the pairs between different groups are few, and all are compared.
+    large = met.where(F.col("members") > BOX)
+    if large.isEmpty():
+        return points_.select("doc", "set", "n_shingles"), links
+    tops = components(links)
+    rest = meeting.join(large.select("shingle"), "shingle", "left_semi").join(tops.withColumnRenamed("member", "set"), "set", "left") \
+        .withColumn("top", F.coalesce("top", "set")).repartition("shingle").sortWithinPartitions("shingle")
+    more = verified(rest.mapInArrow(lambda batches: search(batches, True), "a long, b long").distinct(), "rest")
+    return points_.select("doc", "set", "n_shingles"), links.union(more)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -48,6 +48,13 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert len({t for _, t in want.values()}) < len(rows) - 20
 
 
+def test_large_families_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BOX", 4)
+    rows = families(7)
+    got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), size=3, percent=80).collect()
+    assert {r["row"]["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == by_hand(rows, 3, 80)
+
+
 def test_odd_rows(spark, no_docs):
     rows = [(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "A  b\tC"), (3, None), (4, "")]
     got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
