@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     found in one is cut from all.
     """
     rows = repeats.identified(docs, doc_id, text, docs.columns if keep is None else keep)
-    spans = repeats.repeated_spans(rows.select("doc", "text"), word_symbols, window, gram, texts.WORD_BASE)
+    spans = repeats.repeated_spans(rows, word_symbols, window, gram, texts.WORD_BASE)
     return repeats.cut(rows, spans, cut_words, "n_words long, n_removed long, kept_text string, kept_sha256 string")
 
 

@@ -8,10 +8,8 @@ anchor form a run, and one row for each run is shuffled:
 1. All runs of an anchor are equal: every run but those of the first document
    repeats it, window by window.
 2. They differ (a passage begins or ends there, or a copy was edited): only
-   these runs are opened, and their windows compared one by one.
-
-Both steps aggregate before they shuffle, so a passage in a third of all
-documents does not gather in one task.
+   these runs are opened, and their windows compared one by one. Windows of
+   words are few and travel as hashes; runs of bytes travel as text.
 """
 
 from __future__ import annotations
@@ -84,7 +82,7 @@ def earlier_in_text(values: np.ndarray, at: np.ndarray, window: int, gram: int,
 def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int, base: int) -> DataFrame:
     """Find what each document repeats from documents before it.
 
-    ``docs`` has ``doc`` (long) and ``text``. Returns ``doc`` and ``spans``, the
+    ``docs`` has ``row``, ``doc`` (long) and ``text``, as ``identified`` gives them. Returns ``doc`` and ``spans``, the
     stretches of symbols covered by windows that also stand in a document with a
     smaller ``doc``; documents that repeat nothing are left out.
     """
@@ -101,10 +99,10 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int, ba
 
     def open_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts.slices(batch, 1):
-                values, at = symbols(part.column(1))
+            for part in texts.slices(batch, 2):
+                values, at = symbols(part.column("text"))
                 rolling = texts.Rolling(values, base)
-                lists = part.column(2)
+                lists = part.column("runs")
                 owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
                 start, count = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
                 fits = at[owner] + start + count - 1 + window <= at[owner + 1]
@@ -116,24 +114,72 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int, ba
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rolling.of(place, place + window).view(np.int64)),
                      pa.array(rolling.of(place, place + half).view(np.int64)),
-                     part.column(0).take(pa.array(owner)), pa.array(first.astype(np.int32))],
+                     part.column("doc").take(pa.array(owner)), pa.array(first.astype(np.int32))],
                     names=["whole", "half", "doc", "start"])
 
+    def open_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts.slices(batch, 2):
+                contents, lists = part.column("text").cast(pa.binary()).to_pylist(), part.column("runs").to_pylist()
+                rows = [(r["anchor"], i, r["start"], contents[i][r["start"]:r["start"] + r["windows"] - 1 + window])
+                        for i, own in enumerate(lists) for r in own]
+                rows = [r for r in rows if len(r[3]) >= window]
+                anchor, owner, start, content = zip(*rows) if rows else ((), (), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor, pa.int64()), part.column("doc").take(pa.array(owner, pa.int64())),
+                     pa.array(start, pa.int32()), pa.array(content, pa.binary())], names=["anchor", "doc", "start", "content"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_anchor, seen, first_in = None, np.empty(0, np.uint64), np.empty(0, np.int64)
+        for batch in batches:  # by anchor, then document; an anchor may go on over many batches
+            for part in texts.slices(batch, 3):
+                anchor, doc = part.column("anchor").to_numpy(), part.column("doc").to_numpy()
+                values, at = texts.utf8(part.column("content"))
+                place = np.arange(len(values))
+                place = place[place + window <= np.repeat(at[1:], np.diff(at))]
+                owner = np.searchsorted(at, place, "right") - 1
+                whole = texts.Rolling(values, base).of(place, place + window) ^ texts.mix(anchor.view(np.uint64))[owner]
+                if anchor[0] != open_anchor:
+                    seen, first_in = seen[:0], first_in[:0]
+                hashes, docs_ = np.append(seen, whole), np.append(first_in, doc[owner])
+                order = np.lexsort((docs_, hashes))
+                head = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order][:1]))
+                first = np.empty(len(order), np.int64)
+                first[order] = np.repeat(docs_[order[head]], np.diff(np.append(head, len(order))))
+                again = np.flatnonzero(first[len(seen):] < doc[owner])
+                # What the last anchor has shown so far is kept for its next texts, each window once.
+                own = np.append(np.full(len(seen), anchor[0]), anchor[owner])[order[head]] == anchor[-1]
+                open_anchor, seen, first_in = anchor[-1], hashes[order[head]][own], docs_[order[head]][own]
+                place, owner = place[again], owner[again]
+                new = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0))
+                last = np.append(new[1:], len(place))[:len(new)] - 1
+                start = part.column("start").to_numpy()[owner[new]] + place[new] - at[owner[new]]
+                stop = start + place[last] - place[new] + window
+                yield pa.RecordBatch.from_arrays([pa.array(doc[owner[new]]), pa.array(start.astype(np.int32)),
+                                                  pa.array(stop.astype(np.int32))], names=["doc", "start", "stop"])
+
     spark = docs.sparkSession
-    found = docs.mapInArrow(find, RUNS)
+    found = docs.select("doc", "text").mapInArrow(find, RUNS)
     by_anchor = found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
                                             F.min("run").alias("low"), F.max("run").alias("high")) \
         .where("first < last").select("anchor", "first", (F.col("low") != F.col("high")).alias("differ"))
     path = scratch_path(spark, "repeated-runs")
-    found.join(by_anchor, "anchor").where("differ OR doc > first") \
-        .select("doc", "start", "windows", "differ").write.parquet(path)
+    found.drop("run").join(by_anchor, "anchor").where("differ OR doc > first") \
+        .select(F.when(F.col("differ"), F.col("anchor")).alias("anchor"), "doc", "start", "windows").write.parquet(path)
     shared = spark.read.parquet(path)
-    equal = shared.where("NOT differ").select("doc", "start", (F.col("start") + F.col("windows") - 1 + window).alias("stop"))
-    to_open = shared.where("differ").groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    opened = docs.join(to_open, "doc").mapInArrow(open_, "whole long, half long, doc long, start int")
-    first = opened.groupBy("whole", "half").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    single = opened.join(first.drop("last"), ["whole", "half"]).where("doc > first") \
-        .select("doc", "start", (F.col("start") + window).alias("stop"))
+    equal = shared.where("anchor IS NULL").select("doc", "start", (F.col("start") + F.col("windows") - 1 + window).alias("stop"))
+    to_open = shared.where("anchor IS NOT NULL").groupBy("doc")
+    # Whole rows are joined here, so that the texts are shuffled once for this and for the final cut.
+    if symbols is texts.utf8:
+        runs_of = to_open.agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
+        opened = docs.join(runs_of, "doc").select("row", "doc", "text", "runs").mapInArrow(open_text, "anchor long, doc long, start int, content binary")
+        single = opened.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(compare, "doc long, start int, stop int")
+    else:
+        runs_of = to_open.agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+        opened = docs.join(runs_of, "doc").select("row", "doc", "text", "runs").mapInArrow(open_, "whole long, half long, doc long, start int")
+        first = opened.groupBy("whole", "half").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+        single = opened.join(first.drop("last"), ["whole", "half"]).where("doc > first") \
+            .select("doc", "start", (F.col("start") + window).alias("stop"))
     return equal.unionByName(single).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 

@@ -43,7 +43,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())]
 
     rows = repeats.identified(docs, doc_id, text, docs.columns if keep is None else keep)
-    spans = repeats.repeated_spans(rows.select("doc", "text"), texts.utf8, window, gram, texts.BYTE_BASE)
+    spans = repeats.repeated_spans(rows, texts.utf8, window, gram, texts.BYTE_BASE)
     return repeats.cut(rows, spans, cut_bytes, "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
