@@ -25,7 +25,7 @@ from feeledger.sources.tables import read_table
 TRAINING_ROWS = 8000
 LANDMARKS = 40
 # Letters from the first to the last of a subsequence, and the discount for each.
-SPAN = 6
+SPAN = 5
 DECAY = 0.7
 # Words less like every landmark than this count as unlike.
 LEAST_ALIKE = 0.6
@@ -54,13 +54,15 @@ ACCENTED = "".join(chr(p) for p in range(0xE0, 0x100) if unicodedata.normalize("
 PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in ACCENTED)
 
 
-def subsequences(letters: np.ndarray, word: np.ndarray):
-    """Yield for each pair of steps: where triples within one word begin, their codes, their weight."""
+def subsequences(letters: np.ndarray, word: np.ndarray, most: np.ndarray):
+    """Yield for each pair of steps the triples within one word that ``most`` gives a weight:
+    where they begin, their codes, and the discount."""
+    high, middle = letters << 10, letters << 5
     for a, b in STEPS:
-        if len(letters) <= b:
-            continue
-        first = np.flatnonzero(word[:-b] == word[b:])
-        yield first, (letters[first] << 10) + (letters[first + a] << 5) + letters[first + b], DECAY ** (b + 1)
+        if len(letters) > b:
+            codes = high[:-b] + middle[a:a - b] + letters[b:]
+            hit = np.flatnonzero((most[codes] > 0) & (word[:-b] == word[b:]))
+            yield hit, codes[hit], DECAY ** (b + 1)
 
 
 def spelled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +78,7 @@ def spelled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     owner = texts.owners(at)
     joined = np.zeros(len(size), bool)
     joined[1:] = (size[1:] <= 1) & (size[:-1] <= 1) & (owner[1:] == owner[:-1])
-    word = np.cumsum(~joined) - 1
+    word = np.cumsum(~joined, dtype=np.int32) - np.int32(1)
     letters, word = number[number > 0], np.repeat(word, size)
     head = np.flatnonzero(np.diff(word, prepend=-1))
     return np.insert(letters, head, WORD_START), np.insert(word, head, word[head]), owner[~joined]
@@ -89,10 +91,10 @@ class Landmarks:
     words: list[str]
 
     def __post_init__(self) -> None:
-        weights = np.zeros((1 << 15, len(self.words)), np.float32)
+        weights, every = np.zeros((1 << 15, len(self.words)), np.float32), np.ones(1 << 15, np.float32)
         for i, w in enumerate(self.words):
-            letters = np.append(WORD_START, LETTER[np.frombuffer(w.encode(), np.uint8)])
-            for _, codes, weight in subsequences(letters, np.zeros(len(letters), int)):
+            letters = np.append(np.int32(WORD_START), LETTER[np.frombuffer(w.encode(), np.uint8)])
+            for _, codes, weight in subsequences(letters, np.zeros(len(letters)), every):
                 np.add.at(weights[:, i], codes, weight)
         size = (weights ** 2).sum(axis=0)
         self.weights = weights / np.maximum(size, 1e-9)
@@ -106,11 +108,9 @@ class Landmarks:
         data, offsets = texts.utf8(column)
         letters, word, text = spelled(data, offsets)
         bound, found = np.zeros(len(text)), []
-        for first, codes, weight in subsequences(letters, word):
-            most = self.most[codes]
-            hit = np.flatnonzero(most)
-            found.append((word[first[hit]], codes[hit], weight))
-            bound += np.bincount(found[-1][0], most[hit] * weight, len(text))
+        for first, codes, weight in subsequences(letters, word, self.most):
+            found.append((word[first], codes, weight))
+            bound += np.bincount(found[-1][0], self.most[codes] * weight, len(text))
         near = np.flatnonzero(bound >= LEAST_ALIKE)  # no other word can be alike enough
         place = np.full(len(text), -1)
         place[near] = np.arange(len(near))
@@ -183,7 +183,7 @@ def choose_landmarks(sample: DataFrame, count: int) -> list[str]:
     seen = sample.select("toxic", F.explode(stems).alias("stem")).groupBy("stem") \
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where("bad >= 3")
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (clean + 1))
-    ranked = seen.where(odds > 1).orderBy((F.col("bad") * odds).desc(), F.length("stem").desc(), "stem").limit(50 * count).collect()
+    ranked = seen.where(odds > 1).orderBy((F.col("bad") * odds).desc(), F.length("stem").desc(), "stem").limit(12 * count).collect()
     names = [r["stem"] for r in ranked]
     alike, chosen = Landmarks(names).alike if names else np.zeros((0, 0)), []
     for i in range(len(names)):
