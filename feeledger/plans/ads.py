@@ -210,10 +210,11 @@ def ads_hot_cold_tiers(keyword_daily: DataFrame, hot_days: int = 14) -> DataFram
 
 
 def write_tiers(tiers: DataFrame, out_dir: str) -> None:
-    """Hot tier partitioned by day and cold tier by week, as two outputs."""
+    """Hot tier partitioned by day and cold tier by week, as two outputs, each replaced
+    whole, so days that moved to the cold tier leave the hot one."""
     for tier in ("hot", "cold"):
         (tiers.where(F.col("tier") == tier).drop("tier").write.mode("overwrite")
-         .partitionBy("period_start").parquet(f"{out_dir.rstrip('/')}/{tier}"))
+         .option("partitionOverwriteMode", "static").partitionBy("period_start").parquet(f"{out_dir.rstrip('/')}/{tier}"))
 
 
 ADS_MISSING_DAYS_SQL = """

@@ -58,26 +58,25 @@ def backfill(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str, e
              days: int = WINDOW_DAYS, rebuild: bool = False) -> DataFrame:
     """Write the unfinished days of ``[end - days + 1, end]`` of every source.
 
-    One write job per source covers all its unfinished days; the pairs it
-    finished are appended to the run log in one small write after the
-    source's job commits. Returns one row per (source, day) of the window
+    One write job per source covers all its unfinished days; when it commits,
+    these days, also those without rows, are appended to the run log, so a stop
+    in a later source does not repeat them. Returns one row per (source, day) of the window
     with action 'written' or 'skipped'.
     """
     base = out_dir.rstrip("/")
     cal = window(end, days)
     lo, hi = cal[0], cal[-1]
     done = {} if rebuild else finished(spark, base)
-    log, new_rows = [], []
+    log = []
     for name, df in sources.items():
         skip = done.get(name, set())
         todo = df.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
         if skip:
             todo = todo.where(~F.col("day").cast("string").isin(*sorted(skip)))
-        written = write_days(todo, f"{base}/{name}")
-        new_rows += [(name, _dt.date.fromisoformat(d)) for d in written]
+        write_days(todo, f"{base}/{name}")
+        if new := [(name, d) for d in cal if d.isoformat() not in skip]:
+            spark.createDataFrame(new, "source string, day date").write.mode("append").parquet(f"{base}/_done")
         log += [(name, d, "skipped" if d.isoformat() in skip else "written") for d in cal]
-    if new_rows:
-        spark.createDataFrame(new_rows, "source string, day date").write.mode("append").parquet(f"{base}/_done")
     return spark.createDataFrame(log, "source string, day date, action string")
 
 

@@ -271,10 +271,9 @@ def full_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def written_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
-    import os
-    if "://" in out_dir:
-        raise ValueError("listing a remote build folder needs its table names; use catalogue()")
-    names = sorted(n for n in os.listdir(out_dir) if os.path.isdir(os.path.join(out_dir, n)))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in store.listStatus(path) if s.isDirectory())
     return catalogue(spark, out_dir, names)
 
 

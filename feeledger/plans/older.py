@@ -103,14 +103,14 @@ def older_complaint_tables(complaints: DataFrame) -> dict[str, DataFrame]:
     items = (b.groupBy("item_name", "manufacturer").agg(*short)
              .orderBy(F.col("penalty").desc_nulls_last(), "item_name", "manufacturer").limit(TOP_ITEMS))
     return {
-        "o_bcpl_daily": b.groupBy("day").agg(*full),
-        "o_bcpl_type": b.groupBy("complaint_type").agg(*full),
-        "o_bcpl_mfr": b.groupBy("manufacturer").agg(*full),
-        "o_bcpl_item": items,
-        "o_bcpl_mfr_type": b.groupBy("manufacturer", "complaint_type").agg(*short),
-        "o_bcpl_type_daily": b.groupBy("day", "complaint_type").agg(*short),
-        "o_bcpl_mfr_daily": b.groupBy("day", "manufacturer").agg(*short),
-        "o_bcpl_item_daily": b.groupBy("day", "item_name", "manufacturer").agg(*short),
+        "o_returns_daily": b.groupBy("day").agg(*full),
+        "o_returns_type": b.groupBy("complaint_type").agg(*full),
+        "o_returns_mfr": b.groupBy("manufacturer").agg(*full),
+        "o_returns_item": items,
+        "o_returns_mfr_type": b.groupBy("manufacturer", "complaint_type").agg(*short),
+        "o_returns_type_daily": b.groupBy("day", "complaint_type").agg(*short),
+        "o_returns_mfr_daily": b.groupBy("day", "manufacturer").agg(*short),
+        "o_returns_item_daily": b.groupBy("day", "item_name", "manufacturer").agg(*short),
     }
 
 
@@ -132,7 +132,7 @@ def older_kpis(t: dict[str, DataFrame], contracts: DataFrame) -> DataFrame:
               t["o_sat_cities_list"].agg(F.count(F.lit(1)).alias("n_satellite_cities")),
               t["o_sat_mfr"].agg(F.count(F.lit(1)).alias("n_fee_manufacturers")),
               t["o_sat_facility"].agg(F.count(F.lit(1)).alias("n_facilities")),
-              t["o_bcpl_daily"].agg(F.sum("penalty").alias("total_penalty"),
+              t["o_returns_daily"].agg(F.sum("penalty").alias("total_penalty"),
                                     F.sum("returns_qty").alias("total_returns"),
                                     F.sum("complaints").alias("total_complaints"),
                                     F.sum("gmv").alias("total_return_gmv")),
@@ -204,7 +204,7 @@ SELECT city, sum(fee) AS fee, sum(qty) AS qty, sum(net_qty) AS net_qty, sum(retu
 FROM v GROUP BY city
 """
 
-O_BCPL_ITEM_SQL = """
+O_RETURNS_ITEM_SQL = """
 SELECT item_name, manufacturer, sum(penalty) AS penalty, sum(bad_returns_qty) AS returns_qty, count(*) AS complaints
 FROM complaint_returns GROUP BY 1, 2 ORDER BY penalty DESC NULLS LAST, item_name, manufacturer LIMIT 500
 """
@@ -222,4 +222,4 @@ def older_filter_options(t: dict[str, DataFrame], limit: int = 200) -> DataFrame
                         F.row_number().over(Window.orderBy(*order)).alias("rank")))
     return (top(t["o_sat_city"], "city", "fee", "city")
             .unionByName(top(t["o_sat_mfr"], "manufacturer", "fee", "manufacturer"))
-            .unionByName(top(t["o_bcpl_type"], "complaint_type", "penalty", "complaint_type")))
+            .unionByName(top(t["o_returns_type"], "complaint_type", "penalty", "complaint_type")))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 def write_table(df: DataFrame, out_dir: str, name: str, partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None, fmt: str = "parquet") -> str:
     path = f"{out_dir.rstrip('/')}/{name}"
-    w = df.write.mode("overwrite")
+    # Static: partitions that the rows no longer have must go as well.
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:

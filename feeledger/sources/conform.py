@@ -47,9 +47,9 @@ def empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 
 
 def read_by_keywords(spark: SparkSession, folder: str, keywords: Sequence[str]) -> DataFrame | None:
-    """Parquet files of ``folder`` whose names contain a keyword (case-insensitive), unioned by name."""
+    """Parquet files of ``folder`` whose names contain every keyword (case-insensitive), unioned by name."""
     names = sorted(n for n in os.listdir(folder) if n.endswith(".parquet")
-                   and any(k.lower() in n.lower() for k in keywords))
+                   and all(k.lower() in n.lower() for k in keywords))
     if not names:
         return None
     dfs = [spark.read.parquet(os.path.join(folder, n)) for n in names]

@@ -4,7 +4,7 @@ from feeledger.plans import older
 from oracle import assert_same, duck
 
 
-@pytest.mark.parametrize("name", ["o_sat_dist", "o_sat_city", "o_bcpl_item"])
+@pytest.mark.parametrize("name", ["o_sat_dist", "o_sat_city", "o_returns_item"])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_older_tables_match_sql(spark, sf_dir, odd_dir, name, which):
     d = sf_dir if which == "sf" else odd_dir
