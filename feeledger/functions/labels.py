@@ -9,14 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Recommendation asset labels by sub-campaign targeting type; other values pass through.
-ASSET_LABELS = {
-    "REPEAT_ORDER_SUGGESTION": "Repeat Order Suggestions",
-    "PRODUCT_SHELF": "Use Case Shelves",
-    "RECOMMENDATION": "Cart Recommendations",
-    "NEXT_PRODUCT_RECOMMENDATION": "Next Product Recommendations",
-    "CONTINUE_BROWSING_RECOMMENDATION": "Continue Browsing",
-}
+# Targeting types that are recommendation assets; they are shown as words.
+ASSETS = ("REPEAT_ORDER_SUGGESTION", "PRODUCT_SHELF", "RECOMMENDATION", "NEXT_PRODUCT_RECOMMENDATION",
+          "CONTINUE_BROWSING_RECOMMENDATION")
 
 
 def default_label(c, text: str = "Not set") -> Column:
@@ -26,11 +21,11 @@ def default_label(c, text: str = "Not set") -> Column:
 
 
 def asset_label(c) -> Column:
+    """A recommendation asset in words ('Product shelf'); other values pass through."""
     col = F.col(c) if isinstance(c, str) else c
-    expr = None
-    for k, v in ASSET_LABELS.items():
-        expr = F.when(col == k, F.lit(v)) if expr is None else expr.when(col == k, F.lit(v))
-    return expr.otherwise(col)
+    words = F.lower(F.replace(col, F.lit("_"), F.lit(" ")))
+    shown = F.concat(F.upper(F.substring(words, 1, 1)), F.substring(words, 2, 100))
+    return F.when(col.isin(*ASSETS), shown).otherwise(col)
 
 
 def chain_label(product_type) -> Column:

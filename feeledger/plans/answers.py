@@ -60,12 +60,15 @@ def live_answers(answers: DataFrame) -> DataFrame:
 
 
 def _scalar_text(answer: Column) -> Column:
-    """Text of a JSON scalar answer (quotes removed); the raw text for objects,
-    arrays and answers that are not JSON."""
-    t = F.trim(answer)
-    wrapped = F.get_json_object(F.concat(F.lit('{"v":'), answer, F.lit("}")), "$.v")
-    structured = t.startswith("{") | t.startswith("[")
-    return F.when(structured, answer).otherwise(F.coalesce(wrapped, answer))
+    """Text of a quoted JSON answer without its quotes; any other answer as it is written."""
+    text = F.get_json_object(F.concat(F.lit('{"v":'), answer, F.lit("}")), "$.v")
+    return F.when(F.trim(answer).startswith('"'), F.coalesce(text, answer)).otherwise(answer)
+
+
+def _plain(element: Column) -> Column:
+    """A number in E notation, as the JSON reader gives large ones, as a plain decimal."""
+    exact = F.regexp_replace(element.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    return F.when(element.rlike(r"^-?[0-9.]+E-?[0-9]+$"), F.coalesce(exact, element)).otherwise(element)
 
 
 def answer_elements(answer: Column) -> Column:
@@ -75,7 +78,7 @@ def answer_elements(answer: Column) -> Column:
     # get_json_object matches keys exactly, so 'values' and 'Values' stay apart.
     lower = F.from_json(F.get_json_object(answer, "$.values"), "array<string>")
     upper = F.from_json(F.get_json_object(answer, "$.Values"), "array<string>")
-    arr = F.when(F.trim(answer).startswith("{"), F.coalesce(lower, upper))
+    arr = F.transform(F.when(F.trim(answer).startswith("{"), F.coalesce(lower, upper)), _plain)
     return F.coalesce(arr, F.array(_scalar_text(answer)))
 
 

@@ -1,8 +1,8 @@
 """City master list and the normalised satellite fee-line table.
 
 The city master is a small fixed list (a few hundred names). Fee lines are
-the large fact; they are flagged against the master with a broadcast join
-whose side is size-checked first.
+the large fact; they are flagged by a join with the master, which adaptive
+execution broadcasts by its size in bytes.
 """
 
 from __future__ import annotations
@@ -89,17 +89,9 @@ def city_master_notes(master: DataFrame) -> DataFrame:
                      when=F.col("keys") > 0)
 
 
-def fee_lines_wide(fee_actuals: DataFrame, master: DataFrame, master_is_small: bool | None = None) -> DataFrame:
-    """Fee lines with the label columns kept (item, outlet and facility names).
-
-    The city master is broadcast when it is proven small: by a bounded probe,
-    or by the caller's earlier probe (``master_is_small``), so a stream does
-    not probe the same static lookup in every micro-batch.
-    """
-    from feeledger.operators.sizing import fits
-    m = master.select("city_key", F.col("distance_km").alias("_m_distance"), F.lit(True).alias("_on_list"))
-    small = fits(m, 1_000_000) if master_is_small is None else master_is_small
-    cm = F.broadcast(m) if small else m
+def fee_lines_wide(fee_actuals: DataFrame, master: DataFrame) -> DataFrame:
+    """Fee lines with the label columns kept (item, outlet and facility names)."""
+    cm = master.select("city_key", F.col("distance_km").alias("_m_distance"), F.lit(True).alias("_on_list"))
     f = fee_actuals.select(
         day_of("insert_ds_ist").alias("day"),
         F.col("manufacturer_id_x").alias("mfr_id"),

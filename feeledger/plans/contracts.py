@@ -21,61 +21,57 @@ from feeledger.sources import read_table
 
 DATE_COLUMNS = ("execution_date", "effective_date", "updated_at")
 
-# Clause catalogue: (clause key, label, group, switch column, value column, unit).
-CLAUSES = [
-    ("kam_support", "KAM support", "Support fees", "kam_support", "kam_charges", "Rs/month"),
-    ("recall_assistance_fees", "Recall assistance", "Support fees", "recall_assistance_fees", "recall_charges", "Rs"),
-    ("early_pay_enable", "Early payment discount", "Support fees", "early_pay_enable", None, None),
-    ("advance_payment", "Advance payment", "Support fees", "advance_payment", None, None),
-    ("defective_product_penalty", "Defective product penalty", "Penalties", "defective_product_penalty", None, None),
-    ("fill_rate_penalty", "Fill-rate penalty", "Penalties", "fill_rate_penalty", "fill_rate_penalty_percent", "%"),
-    ("po_clubbing", "PO clubbing", "Penalties", "po_clubbing", "po_clubbing_penalty", "%"),
-    ("complaints_penalty_enable", "Complaints penalty", "Penalties", "complaints_penalty_enable", None, None),
-    ("complaints_penalty_festive", "Complaints penalty (festive)", "Penalties", "complaints_penalty_festive",
-     None, None),
-    ("quality_check_penalty_festive_enable", "QC penalty (festive)", "Penalties",
-     "quality_check_penalty_festive_enable", "quality_check_penalty_festive_percent", "%"),
-    ("delivery_timeline_default_festive", "Delivery-timeline default (festive)", "Penalties",
-     "delivery_timeline_default_festive", None, None),
-    ("ullage_enable", "Ullage allowance", "Penalties", "ullage_enable", "ullage_threshold_percent", "%"),
-    ("damages_lost_provision", "Damages & lost provision", "Risk & recovery", "damages_lost_provision",
-     "damage_tolerance_percent", "%"),
-    ("right_to_set_off", "Right to set off", "Risk & recovery", "right_to_set_off", None, None),
-    ("pod_aligned", "POD aligned", "Risk & recovery", "pod_aligned", None, None),
-    ("sp_benchmarking", "SP benchmarking", "Commercials", "sp_benchmarking", "sp_benchmark_aligned_rm_percent", "%"),
-    ("min_ads_spend_enabled", "Minimum ads spend", "Commercials", "min_ads_spend_enabled",
-     "min_ads_spend_value_percent", "%"),
-    ("target_based_incentives", "Target-based incentives", "Commercials", "target_based_incentives", None, None),
-    ("purchase_margin_off_invoice_enable", "Purchase margin off-invoice", "Commercials",
-     "purchase_margin_off_invoice_enable", None, None),
-]
+SHORT_FORMS = ("kam", "po", "pod", "rm", "rtv", "sp")
+
+
+def _words(column: str) -> str:
+    """A column name as a label: 'kam_support_enable' gives 'KAM support'."""
+    name = column.removesuffix("_enabled").removesuffix("_enable").removesuffix("_percent")
+    words = " ".join(w.upper() if w in SHORT_FORMS else w for w in name.split("_"))
+    return words[0].upper() + words[1:]
+
+
+def _unit(column: str | None) -> str | None:
+    if column is None:
+        return None
+    return "days" if "days" in column else "Rs" if column.endswith("charges") else "%"
+
+
+# Switch columns of the clauses, each with the column of its value where it has one.
+CLAUSE_VALUES = {
+    "kam_support": "kam_charges",
+    "recall_assistance_fees": "recall_charges",
+    "early_pay_enable": None,
+    "advance_payment": None,
+    "defective_product_penalty": None,
+    "fill_rate_penalty": "fill_rate_penalty_percent",
+    "po_clubbing": "po_clubbing_penalty",
+    "complaints_penalty_enable": None,
+    "complaints_penalty_festive": None,
+    "quality_check_penalty_festive_enable": "quality_check_penalty_festive_percent",
+    "delivery_timeline_default_festive": None,
+    "ullage_enable": "ullage_threshold_percent",
+    "damages_lost_provision": "damage_tolerance_percent",
+    "right_to_set_off": None,
+    "pod_aligned": None,
+    "sp_benchmarking": "sp_benchmark_aligned_rm_percent",
+    "min_ads_spend_enabled": "min_ads_spend_value_percent",
+    "target_based_incentives": None,
+    "purchase_margin_off_invoice_enable": None,
+}
+# (clause key, label, group, switch column, value column, unit)
+CLAUSES = [(c, _words(c), "With a value" if v else "Yes or no", c, v, _unit(v)) for c, v in CLAUSE_VALUES.items()]
 
 # Descriptive columns broken down on their own: (column, label).
-CONTRACT_DIMS = [
-    ("contract_state", "Contract state"),
-    ("type_of_purchase", "Type of purchase"),
-    ("company_buyer_name", "Buying entity"),
-    ("purchase_margin_computation", "Purchase margin basis"),
-    ("damage_price_based_on", "Damage price basis"),
-    ("min_ads_basis", "Minimum ads-spend basis"),
-    ("payout_frequency", "Payout frequency"),
-    ("valid_until_cancelled", "Valid until cancelled"),
-]
+CONTRACT_DIMS = [(c, _words(c)) for c in (
+    "company_buyer_name", "contract_state", "type_of_purchase", "valid_until_cancelled", "payout_frequency",
+    "purchase_margin_computation", "damage_price_based_on", "min_ads_basis")]
 
 # Negotiated numeric terms kept as value -> count distributions: (column, label, unit).
-CONTRACT_TERMS = [
-    ("rtv_days", "RTV days", "days"),
-    ("rtv_days_max", "RTV days (max)", "days"),
-    ("credit_days_purchaser", "Credit days - purchaser", "days"),
-    ("credit_days_brand_fund", "Credit days - brand fund", "days"),
-    ("credit_days_ads_business", "Credit days - ads business", "days"),
-    ("damage_tolerance_percent", "Damage tolerance", "%"),
-    ("damage_percent_landing_price", "Damage % of landing price", "%"),
-    ("fill_rate_threshold_percent", "Fill-rate threshold", "%"),
-    ("fill_rate_penalty_percent", "Fill-rate penalty", "%"),
-    ("sp_benchmark_aligned_rm_percent", "SP benchmark aligned RM", "%"),
-    ("min_ads_spend_value_percent", "Minimum ads spend", "%"),
-]
+CONTRACT_TERMS = [(c, _words(c), _unit(c)) for c in (
+    "fill_rate_threshold_percent", "fill_rate_penalty_percent", "damage_tolerance_percent",
+    "damage_percent_landing_price", "sp_benchmark_aligned_rm_percent", "min_ads_spend_value_percent",
+    "rtv_days", "rtv_days_max", "credit_days_purchaser", "credit_days_brand_fund", "credit_days_ads_business")]
 
 # Columns of the contract export in their order; optional ones missing from an
 # export are added as NULL text.

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from feeledger.operators.scalars import one_row
 from feeledger.functions import distance_band_seven, lower_trim
-from feeledger.operators.sizing import broadcast_if_small
 from feeledger.sources import read_table
 
 TOP_ITEMS = 500
@@ -27,7 +26,7 @@ def older_fee_view(fee: DataFrame, sat_cities: DataFrame) -> DataFrame:
     c = (sat_cities.where(F.col("city").isNotNull())
          .groupBy(lower_trim("city").alias("_k")).agg(F.min("be_min_distance_km").alias("distance_km")))
     f = fee.withColumn("_k", lower_trim("outlet_city"))
-    j = f.join(broadcast_if_small(c), "_k", "left")
+    j = f.join(c, "_k", "left")
     return j.select(F.to_date("insert_ds_ist").alias("day"), F.col("outlet_city").alias("city"),
                     F.col("manufacturer_name_x").alias("manufacturer"), F.col("facility_name").alias("facility"),
                     "contract_state",

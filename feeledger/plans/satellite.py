@@ -573,12 +573,10 @@ def exclusion_list(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Current fee of each excluded item, zero when it has no fee lines.
 
     ``exclusions`` has (variant_id, reason); the big fact is semi-joined to the
-    (small, size-checked) list before aggregating.
+    list before aggregating.
     """
-    from feeledger.operators.sizing import broadcast_if_small
     ex = exclusions.groupBy("variant_id").agg(F.min("reason").alias("reason"))
-    ex_b = broadcast_if_small(ex)
-    hit = lines.join(ex_b.select("variant_id"), "variant_id", "left_semi")
+    hit = lines.join(ex.select("variant_id"), "variant_id", "left_semi")
     per_item = hit.groupBy("variant_id").agg(
         F.min("item_name").alias("item_name"), F.min("mfr").alias("mfr"),
         F.sum("fee").alias("_t"), F.sum(F.when(F.col("is_satellite"), F.col("fee"))).alias("_s"))
@@ -590,8 +588,7 @@ def exclusion_list(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 def optin_summary(lines: DataFrame, statuses: DataFrame) -> DataFrame:
     """Manufacturers with satellite fee per opt-in status; unlisted ones count as pending."""
-    from feeledger.operators.sizing import broadcast_if_small
-    st = broadcast_if_small(statuses.select("mfr_id", F.col("status").alias("_st")))
+    st = statuses.select("mfr_id", F.col("status").alias("_st"))
     sat = lines.where(F.col("is_satellite")).join(st, "mfr_id", "left")
     return (sat.withColumn("status", F.coalesce("_st", F.lit("pending"))).groupBy("status")
             .agg(F.countDistinct("mfr_id").alias("mfrs"), F.round(F.sum("fee"), 2).alias("fee"),

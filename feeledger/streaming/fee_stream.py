@@ -28,14 +28,12 @@ def checkpoint_path(state_dir: str) -> str:
 
 
 def _writer(master: DataFrame, state_dir: str):
-    from feeledger.operators.sizing import fits
     out = lines_path(state_dir)
-    small = fits(master, 1_000_000)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if "src_file" not in batch.columns:
             batch = batch.withColumn("src_file", F.col("_metadata.file_path"))
-        lines = (fee_lines_wide(batch, master, master_is_small=small).select(*FEE_LINE_COLUMNS)
+        lines = (fee_lines_wide(batch, master).select(*FEE_LINE_COLUMNS)
                  .withColumn("batch_id", F.lit(batch_id)))
         (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out))

@@ -48,3 +48,10 @@ def test_pivot_has_one_row_per_contract(spark, sf_dir):
     p = answers.run_contract_terms_pivot(spark, sf_dir)
     assert p.count() == p.select("contract_id").distinct().count()
     assert p.where(F.col("mfr_id").isNotNull()).count() > 0
+
+
+def test_numbers_keep_their_form(spark):
+    # Made-up answers: bare and quoted scalars, and numbers inside a list.
+    rows = [("12.50",), ("12000000.0",), ('"Rs 1,500.00"',), ('{"values": [12000000.0, "1.50", {"a": 1}]}',), ("not json",)]
+    got = spark.createDataFrame(rows, "answer string").select(answers.answer_elements(F.col("answer"))).collect()
+    assert [r[0] for r in got] == [["12.50"], ["12000000.0"], ["Rs 1,500.00"], ["12000000", "1.50", '{"a":1}'], ["not json"]]

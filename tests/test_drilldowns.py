@@ -90,11 +90,11 @@ def test_optin_list_and_modes(spark, sf_dir):
     from feeledger.plans import optin
     lines = load_lines(spark, sf_dir)
     known = optin.known_manufacturers(lines).orderBy("mfr_id").collect()
-    st = spark.createDataFrame([(known[0].mfr_id, "not_opted", "asked"), (known[1].mfr_id, "confirmed", None)],
+    st = spark.createDataFrame([(known[0].mfr_id, "out", "asked"), (known[1].mfr_id, "confirmed", None)],
                                "mfr_id string, status string, note string")
     lst = optin.optin_list(lines, st).toPandas().set_index("mfr_id")
     assert len(lst) == len(known)
-    assert lst.loc[known[0].mfr_id, "status"] == "not_opted" and (lst.status == "pending").sum() == len(known) - 2
+    assert lst.loc[known[0].mfr_id, "status"] == "out" and (lst.status == "pending").sum() == len(known) - 2
     sat = lines.where("is_satellite")
     kept = optin.optin_mode(sat, st, "in").count()
     out = optin.optin_mode(sat, st, "out").count()

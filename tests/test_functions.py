@@ -48,15 +48,15 @@ def test_distance_and_tokens(spark):
 
 
 def test_status_parsing(spark):
-    rows = [("Confirmed",), ("Opt-in confirmation pending",), ("opted out",), ("maybe",), (None,)]
-    assert _one(spark, parse_status("c"), rows, "c string") == ["confirmed", "pending", "not_opted", None, None]
+    rows = [("Confirmed",), ("PENDING",), ("opted out",), ("maybe",), (None,)]
+    assert _one(spark, parse_status("c"), rows, "c string") == ["confirmed", "pending", "out", None, None]
     assert _one(spark, normalise_id("c"), [("117.0",), (" 42 ",), ("1.05",)], "c string") == ["117", "42", "1.05"]
 
 
 def test_labels_and_predicates(spark):
     assert _one(spark, default_label("c"), [("",), (None,), ("x",)], "c string") == ["Not set", "Not set", "x"]
     assert _one(spark, asset_label("c"), [("PRODUCT_SHELF",), ("HOME_CAROUSEL",)], "c string") == [
-        "Use Case Shelves", "HOME_CAROUSEL"]
+        "Product shelf", "HOME_CAROUSEL"]
     df = spark.createDataFrame([("Acme Foods", "x", dt.date(2024, 5, 1)), ("Zed", "acme", dt.date(2023, 1, 1))],
                                "mfr string, brand string, d date")
     assert [r[0] for r in df.select(any_contains(df, ["mfr", "brand"], "ACME")).collect()] == [True, True]
