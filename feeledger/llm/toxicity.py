@@ -29,6 +29,10 @@ SPAN = 5
 DECAY = 0.7
 # Words less like every landmark than this count as unlike.
 LEAST_ALIKE = 0.6
+# One machine takes likeness as it is and finds altered insults. Where words are built of the
+# same few endings, many harmless ones are half like an insult; a second machine takes likeness
+# to this power and tells them apart. The surer one counts.
+SHARPNESS = 6
 TOXIC_FROM = 0.7
 
 # A letter of its own before each word, so beginnings weigh more.
@@ -104,7 +108,7 @@ class Landmarks:
         self.alike, self.whiten = alike, (vectors / np.sqrt(values)) @ vectors.T
 
     def features(self, column: pa.Array) -> np.ndarray:
-        """Each text in the landmarks' space."""
+        """Each text in the landmarks' space, by plain and then by sharpened likeness."""
         data, offsets = texts.utf8(column)
         letters, word, text = spelled(data, offsets)
         bound, found = np.zeros(len(text)), []
@@ -124,23 +128,36 @@ class Landmarks:
                 head = np.flatnonzero(np.diff(owner, prepend=-1))
                 alike[owner[head]] += np.add.reduceat(self.weights[codes], head, axis=0) * np.float32(weight)
         alike = np.minimum(np.where(alike >= LEAST_ALIKE, alike, 0), 1)
-        total = np.zeros((len(offsets) - 1, len(self.words)))
-        np.add.at(total, text[near], alike)
-        size = np.bincount(text, minlength=len(total))[:, None]
-        return np.log1p(total * 200 / (size + 50)) @ self.whiten  # insults by length, with few words worth less
+        size = np.bincount(text, minlength=len(offsets) - 1)[:, None]
+        head = np.flatnonzero(np.diff(text[near], prepend=-1))
+        sides = []
+        for counted in (alike, alike ** SHARPNESS):
+            total = np.zeros((len(size), len(self.words)))
+            if len(near):
+                total[text[near[head]]] = np.add.reduceat(counted, head, axis=0, dtype=np.float64)
+            sides.append(np.log1p(total * 200 / (size + 50)) @ self.whiten)  # insults by length, with few words worth less
+        return np.hstack(sides)
 
 
 @dataclass
-class Model:
-    landmarks: Landmarks
+class Machine:
     weights: np.ndarray  # the last one is the constant
     slope: float
     shift: float
 
-    def scores(self, column: pa.Array) -> list[pa.Array]:
-        x = self.landmarks.features(column)
+    def scores(self, x: np.ndarray) -> np.ndarray:
         margin = x @ self.weights[:-1] + self.weights[-1]
-        return [pa.array(1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -50, 50))))]
+        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -50, 50)))
+
+
+@dataclass
+class Model:
+    landmarks: Landmarks
+    machines: list[Machine]  # for plain and for sharpened likeness
+
+    def scores(self, column: pa.Array) -> list[pa.Array]:
+        sides = np.split(self.landmarks.features(column), 2, axis=1)
+        return [pa.array(np.max([m.scores(x) for m, x in zip(self.machines, sides)], axis=0))]
 
 
 def fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 1.0, steps: int = 30) -> np.ndarray:
@@ -214,10 +231,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, landmar
     toxic = np.array([r["toxic"] for r in measured], bool)
     if len(set(toxic.tolist())) < 2 or not found.words:
         share = (toxic.sum() + 1) / (len(toxic) + 2)
-        return Model(found, np.zeros(len(found.words) + 1), 1.0, float(np.log(share / (1 - share))))
-    x = np.array([r["features"] for r in measured])
-    weights = fit_machine(x, np.where(toxic, 1.0, -1.0))
-    return Model(found, weights, *fit_probability(x @ weights[:-1] + weights[-1], toxic))
+        return Model(found, [Machine(np.zeros(len(found.words) + 1), 1.0, float(np.log(share / (1 - share))))] * 2)
+    machines = []
+    for x in np.split(np.array([r["features"] for r in measured]), 2, axis=1):
+        weights = fit_machine(x, np.where(toxic, 1.0, -1.0))
+        machines.append(Machine(weights, *fit_probability(x @ weights[:-1] + weights[-1], toxic)))
+    return Model(found, machines)
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:

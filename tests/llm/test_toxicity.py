@@ -33,6 +33,26 @@ def test_held_out_texts_and_altered_insults(spark, model):
     assert sum(r["score"] >= 0.7 for r in scored if not r["row"]["insult"]) <= 1
 
 
+def test_insults_among_words_of_the_same_syllables(spark):
+    """Made-up languages: one is common, in the other harmless words resemble the insult."""
+    rng, rows = random.Random(3), []
+    syllables = "re eux ment ou tion elle an vi que ier ai eau pa tre".split()
+    for i in range(1500):
+        rare, toxic = i % 3 == 0, i % 7 == 0
+        size = rng.choice([60, 150, 400])
+        if rare:
+            words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(size)]
+        else:
+            words = corpus.words(rng, size)
+        for _ in range(1 + size // 60 if toxic else 0):
+            words[rng.randrange(size)] = "reeux" + rng.choice(["ment", "ou", "an", "vi"]) if rare else rng.choice(INSULTS)
+        rows.append((i, " ".join(words), int(toxic), rare))
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int, rare boolean")
+    model = toxicity.train(made.where("doc_id < 1000"), made.select("doc_id", "toxic"))
+    scored = toxicity.score_texts(made.where("doc_id >= 1000 AND rare AND toxic = 1"), model).collect()
+    assert sum(r["score"] >= 0.7 for r in scored) >= 0.7 * len(scored)
+
+
 def test_odd_texts(docs, no_docs, model):
     scored = toxicity.score_texts(docs, model).collect()
     assert len(scored) == docs.count() and all(0 <= r["score"] <= 1 for r in scored)
