@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.llm import texts
@@ -31,6 +31,8 @@ BOX = 32
 COMMON = 500_000
 # Shingles that a task counts at once to find those.
 COUNTED = 4_000_000
+# Documents that one task compares; more that share a shingle are dealt into blocks of about this many.
+BLOCK = 4096
 # First filed shingles a point carries, so a pair that shares several is found once.
 CARRIED = 8
 
@@ -181,22 +183,32 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
     docs.mapInArrow(points, "doc long, set long, n_shingles long, counts binary, fine binary, filed array<long>") \
         .where("n_shingles > 0").write.parquet(f"{folder}/points")
     points_ = spark.read.parquet(f"{folder}/points")
-    one_each = points_.groupBy("set").agg(F.min("doc").alias("doc"))
-    distinct = points_.join(one_each, ["set", "doc"], "left_semi")
+    points_.dropDuplicates(["set"]).write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
     entries = distinct.select("set", F.explode("filed").alias("shingle"))
-    met = entries.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("members")).where("low < high")
-    meeting = entries.join(met, "shingle", "left_semi") \
-        .join(distinct.select("set", "n_shingles", "counts", F.slice("filed", 1, CARRIED).alias("carried")), "set")
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
+    entries.join(shared, "shingle").write.parquet(f"{folder}/meeting")
+    meeting = spark.read.parquet(f"{folder}/meeting")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    block = F.pmod(F.hash("set"), blocks)
+
+    def key(*block: Column) -> Column:
+        return F.when(F.col("members") > BLOCK, F.xxhash64("shingle", *block)).otherwise(F.col("shingle"))
+
+    def placed(members: DataFrame, *more: str) -> DataFrame:
+        """The members of each key beside each other, with their counts."""
+        return members.join(distinct.select("set", "n_shingles", "counts", F.slice("filed", 1, CARRIED).alias("carried")), "set") \
+            .select("key", "shingle", "set", "n_shingles", "counts", "carried", *more).repartition("key").sortWithinPartitions("key", "shingle")
 
     def search(batches: Iterator[pa.RecordBatch], grouped: bool = False) -> Iterator[pa.RecordBatch]:
-        for batch in texts.whole_groups(batches, "shingle"):
-            shingle, names, sizes = (batch.column(c).to_numpy() for c in ("shingle", "set", "n_shingles"))
+        for batch in texts.whole_groups(batches, "key"):
+            keys, shingle, names, sizes = (batch.column(c).to_numpy() for c in ("key", "shingle", "set", "n_shingles"))
             counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
             lists = batch.column("carried")
             length = lists.value_lengths().to_numpy()
             carried = np.arange(len(names) * CARRIED).reshape(-1, CARRIED)  # fillers that meet no other
             carried[np.arange(CARRIED) < length[:, None]] = lists.flatten().to_numpy()
-            heads = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]))
+            heads = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
             ends = np.append(heads[1:], len(shingle))
             end_of = np.repeat(ends, ends - heads)
             small = np.repeat(ends - heads <= BOX, ends - heads)
@@ -209,7 +221,7 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
                 found.append((near := i[shared * (100 + percent) >= percent * (sizes[i] + sizes[i + step])], near + step))
             top = batch.column("top").to_numpy() if grouped else None
             for head, end in zip(heads, ends):
-                if end - head > BOX:
+                if grouped or end - head > BOX:
                     of_group = top[head:end] if grouped else None
                     found += [(np.full(len(near), head + i), head + near) for i, near in
                               CountTree(counts[head:end], sizes[head:end], percent).pairs(of_group)]
@@ -243,28 +255,38 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
             .select("a", "b", "left", "right", (F.col("size") + F.col("other")).alias("sizes")) \
             .mapInArrow(narrow, "a long, b long").write.parquet(f"{folder}/pairs-{step}")
         pairs = spark.read.parquet(f"{folder}/pairs-{step}")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(one_each, "set")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(distinct.select("set", "doc"), "set")
         docs.join(wanted.select("doc"), "doc", "left_semi").mapInArrow(contents, "set long, shingles array<long>") \
-            .dropDuplicates(["set"]).write.parquet(f"{folder}/sets-{step}")
+            .write.parquet(f"{folder}/sets-{step}")
         sets = spark.read.parquet(f"{folder}/sets-{step}")
-        shared = F.size(F.array_intersect("left", "right"))
+        common = F.size(F.array_intersect("left", "right"))
         pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b") \
-            .where((100 + percent) * shared >= percent * (F.size("left") + F.size("right"))).select("a", "b") \
+            .where((100 + percent) * common >= percent * (F.size("left") + F.size("right"))).select("a", "b") \
             .write.parquet(f"{folder}/links-{step}")
         return spark.read.parquet(f"{folder}/links-{step}")
 
     fine = distinct.select("set", "n_shingles", "fine")
-    sorted_ = meeting.repartition("shingle").sortWithinPartitions("shingle")
-    links = verified(sorted_.mapInArrow(search, "a long, b long").distinct(), "first")
+    rough = placed(meeting.withColumn("key", key(block))).mapInArrow(search, "a long, b long")
+    # The blocks of a very large group are tied together by its first and last member.
+    huge = meeting.where(F.col("members") > BLOCK)
+    ends = huge.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+    tied = huge.join(ends, "shingle").select("set", F.explode(F.array("low", "high")).alias("end")).where("set <> end") \
+        .select(F.least("set", "end").alias("a"), F.greatest("set", "end").alias("b"))
+    links = verified(rough.union(tied).distinct(), "first")
     # In a large tree every document has been compared with its likeliest partner only. Now that
     # most of it is grouped, the pairs between different groups are few, and all are compared.
-    large = met.where(F.col("members") > BOX)
+    large = meeting.where(F.col("members") > BOX)
     if large.isEmpty():
         return points_.select("doc", "set", "n_shingles"), links
-    tops = components(links)
-    rest = meeting.join(large.select("shingle"), "shingle", "left_semi").join(tops.withColumnRenamed("member", "set"), "set", "left") \
-        .withColumn("top", F.coalesce("top", "set")).repartition("shingle").sortWithinPartitions("shingle")
-    more = verified(rest.mapInArrow(lambda batches: search(batches, True), "a long, b long").distinct(), "rest")
+    large.join(components(links).withColumnRenamed("member", "set"), "set", "left").withColumn("top", F.coalesce("top", "set")) \
+        .write.parquet(f"{folder}/large")
+    large = spark.read.parquet(f"{folder}/large")
+    several = large.groupBy("shingle").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
+    # Every two blocks of a group meet under a key of their own.
+    other = F.explode(F.when(F.col("members") > BLOCK, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.lit(0))))
+    rest = large.join(several.select("shingle"), "shingle", "left_semi").withColumn("other", other) \
+        .withColumn("key", key(F.least(block, "other"), F.greatest(block, "other")))
+    more = verified(placed(rest, "top").mapInArrow(lambda batches: search(batches, True), "a long, b long").distinct(), "rest")
     return points_.select("doc", "set", "n_shingles"), links.union(more)
 
 

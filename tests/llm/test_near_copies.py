@@ -48,8 +48,10 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert len({t for _, t in want.values()}) < len(rows) - 20
 
 
-def test_large_families_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("block", [4096, 7])
+def test_large_families_lose_no_link(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BOX", 4)
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     rows = families(7)
     got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), size=3, percent=80).collect()
     assert {r["row"]["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == by_hand(rows, 3, 80)
