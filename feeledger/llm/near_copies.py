@@ -138,12 +138,45 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
 
-def fine_counts(hashes: np.ndarray) -> bytes:
-    """Counts of one set in so many groups that each holds a few shingles; a byte each, 255 for more."""
-    groups = 1 << max(4, int(len(hashes) // 4).bit_length())
+def group_counts(hashes: np.ndarray, each: int, least: int) -> bytes:
+    """Counts of one set in so many groups that each holds up to ``each`` shingles on average; a byte each, 255 for more."""
+    groups = max(least, 1 << int(len(hashes) // each).bit_length())
     return np.minimum(np.bincount((hashes % np.uint64(groups)).astype(np.int64), minlength=groups), 255).astype(np.uint8).tobytes()
 
 
+class Counts:
+    """Counts of many sets; long sets have more groups, which are folded to compare them with others."""
+
+    def __init__(self, stored: list[bytes]):
+        self.groups, self.place = np.array([len(x) for x in stored], np.int64), np.empty(len(stored), np.int64)
+        self.coarse, self.of = np.empty((len(stored), GROUPS), np.int32), {}
+        for groups in np.unique(self.groups).tolist():
+            at = np.flatnonzero(self.groups == groups)
+            counts = np.frombuffer(b"".join([stored[i] for i in at]), np.uint8).reshape(-1, groups).astype(np.int32)
+            counts[counts == 255] = 1 << 16
+            self.place[at], self.of[groups] = np.arange(len(at)), counts
+            self.coarse[at] = counts.reshape(len(at), -1, GROUPS).sum(axis=1)
+
+    def reach(self, i: np.ndarray, j: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+        """False for pairs of long sets whose own counts show that they are not alike."""
+        near = np.ones(len(i), bool)
+        least = np.minimum(self.groups[i], self.groups[j])
+        for groups in np.unique(least[least > GROUPS]).tolist():
+            of_both = np.flatnonzero(least == groups)
+            for at in range(0, len(of_both), 1 + (1 << 22) // groups):
+                pair = of_both[at:at + 1 + (1 << 22) // groups]
+                shared = np.minimum(self.folded(i[pair], groups), self.folded(j[pair], groups)).sum(axis=1, dtype=np.int64)
+                near[pair] = shared * (100 + percent) >= percent * (sizes[i[pair]] + sizes[j[pair]])
+        return near
+
+    def folded(self, rows: np.ndarray, groups: int) -> np.ndarray:
+        out = np.empty((len(rows), groups), np.int32)
+        for own in np.unique(self.groups[rows]).tolist():
+            at = self.groups[rows] == own
+            out[at] = self.of[own][self.place[rows[at]]].reshape(-1, own // groups, groups).sum(axis=1)
+        return out
+
+
 def may_be_alike(left: bytes, right: bytes, sizes: int, percent: int) -> bool:
     """The bound on the overlap over fine counts; the longer list is folded to the shorter one."""
     a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (left, right))
@@ -169,14 +202,11 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
             for part in texts.slices(batch, 1):
                 hashes, at = shingle_sets(part.column(1), size)
                 count = np.diff(at)
-                groups = np.bincount(texts.owners(at) * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64),
-                                     minlength=len(count) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
                 shingle, owner = filed(hashes, at, common.value, percent)
                 lists = np.searchsorted(owner, np.arange(len(count) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(set_names(hashes, at)), pa.array(count),
-                     pa.array([g.tobytes() for g in groups], pa.binary()),
-                     pa.array([fine_counts(hashes[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary()),
+                     *(pa.array([group_counts(hashes[a:b], *detail) for a, b in zip(at[:-1], at[1:])], pa.binary()) for detail in ((64, GROUPS), (4, 16))),
                      pa.ListArray.from_arrays(pa.array(lists), pa.array(shingle.view(np.int64)))],
                     names=["doc", "set", "n_shingles", "counts", "fine", "filed"])
 
@@ -203,7 +233,8 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
     def search(batches: Iterator[pa.RecordBatch], grouped: bool = False) -> Iterator[pa.RecordBatch]:
         for batch in texts.whole_groups(batches, "key"):
             keys, shingle, names, sizes = (batch.column(c).to_numpy() for c in ("key", "shingle", "set", "n_shingles"))
-            counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
+            stored = Counts(batch.column("counts").to_pylist())
+            counts = stored.coarse
             lists = batch.column("carried")
             length = lists.value_lengths().to_numpy()
             carried = np.arange(len(names) * CARRIED).reshape(-1, CARRIED)  # fillers that meet no other
@@ -232,6 +263,7 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
                 first = carried[a, both.argmax(axis=1)]
                 once = ~both.any(axis=1) | (first == shingle[a])  # else another common shingle reports the pair
                 once |= not grouped and end_of[a] - a > BOX
+                once[once] = stored.reach(a[once], b[once], sizes, percent)
                 a, b = names[a[once]], names[b[once]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
