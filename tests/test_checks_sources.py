@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feeledger.plans import checks
 from feeledger.sinks import exports
-from feeledger.sources.contracts_csv import load_contract_csv
+from feeledger.sources.contract_export import read_contract_export
 from feeledger.sources.tolerant import read_tolerant
 from oracle import assert_same, duck
 
@@ -32,13 +32,13 @@ def test_contract_csv_round_trip(spark, sf_dir, scratch):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("﻿")
         pdf.to_csv(fh, index=False, date_format="%Y-%m-%d %H:%M:%S")
-    back = load_contract_csv(spark, path)
+    back = read_contract_export(spark, path)
     assert back.count() == cm.count()
     assert back.schema["execution_date"].dataType.typeName() == "timestamp_ntz"
     j = back.select("contract_id", "execution_date").join(cm.select("contract_id", F.col("execution_date").alias("e")),
                                                            "contract_id")
     assert j.where(F.col("execution_date") != F.col("e")).count() == 0
-    assert "rtv_days_max" in back.columns
+    assert "margin_comment" in back.columns
 
 
 def test_tolerant_read_skips_broken_part(spark, tiny_dir, scratch):

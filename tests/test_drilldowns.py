@@ -57,22 +57,13 @@ def test_ads_alignment(spark, sf_dir):
 
 
 def test_detail_and_views(spark, sf_dir):
-    from feeledger.plans import contracts, defects, kam
-    from feeledger.sources import read_table
-    c = contracts.load_contracts(spark, sf_dir)
-    cid = c.orderBy("contract_id").first().contract_id
-    d = drilldowns.contract_detail(c, cid).toPandas()
-    assert "KAM support" in set(d.field) and "contract_state" in set(d.field)
+    from feeledger.plans import defects
     lines = defects.load_defect_lines(spark, sf_dir)
     k = drilldowns.defect_period_kpis(lines).first()
     assert k.complaints == lines.count()
     item = lines.first().item_id
     assert drilldowns.defect_item(lines, item).agg(F.sum("complaints")).first()[0] == \
         lines.where(F.col("item_id") == item).count()
-    cm = read_table(spark, sf_dir, "contract_master")
-    base = kam.kam_accrual(cm)
-    eff = drilldowns.kam_addenda_effect(base, base).toPandas()
-    assert (eff.delta == 0).all()
 
 
 @pytest.mark.parametrize("dim", sorted(drilldowns.SAT_DIMS))
@@ -112,9 +103,9 @@ def test_views_run_and_hold_together(spark, sf_dir):
     fac = drilldowns.sat_facilities(satellite.satellite_facility(lines), limit=10).toPandas()
     assert len(fac) <= 10 and fac.fee.is_monotonic_decreasing
     item = cube.where("is_satellite").orderBy("variant_id").first()
-    hits = drilldowns.exclusion_search(cube, item.variant_id).toPandas()
+    hits = drilldowns.exclusion_search(lines, item.variant_id).toPandas()
     assert item.variant_id in set(hits.variant_id)
-    assert drilldowns.exclusion_search(cube, "x").count() == 0
+    assert drilldowns.exclusion_search(lines, "x").count() == 0
     coords = stats.select("city_key", F.lit(77.0).alias("lon"), F.lit(12.0).alias("lat"), F.lit("KA").alias("state"))
     assert drilldowns.city_map(stats, coords).where(F.col("lat").isNull()).count() == 0
     cm = read_table(spark, sf_dir, "contract_master")

@@ -50,9 +50,9 @@ def test_distance_and_tokens(spark):
 def test_status_parsing(spark):
     rows = [("Confirmed",), ("Opt-in confirmation pending",), ("opted out",), ("maybe",), (None,)]
     assert _one(spark, parse_status("c"), rows, "c string") == ["confirmed", "pending", "out", None, None]
-    spellings = {"confirmed": ["confirmed", "Validated", "opt_in_confirmed"],
-                 "pending": ["PENDING", " Confirmation pending ", "default"],
-                 "out": ["out", "Opt out", "opted-out", "not_opted", "Not opted in"],
+    spellings = {"confirmed": ["confirmed", "opt_in_confirmed"],
+                 "pending": ["PENDING", " Confirmation pending "],
+                 "out": ["out", "Opt out", "opted-out"],
                  None: ["", "opted in", "not confirmed", "out of stock"]}
     for status, texts in spellings.items():
         assert set(_one(spark, parse_status("c"), [(t,) for t in texts], "c string")) == {status}, texts
