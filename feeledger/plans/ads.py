@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from feeledger.operators.scalars import with_scalars
 from feeledger.functions import ist_day
+from feeledger.session import scratch_path
+from feeledger.sinks.tables import exists
 from feeledger.sources import read_table
 
 LATE_DAYS = 30
@@ -209,12 +211,47 @@ def ads_hot_cold_tiers(keyword_daily: DataFrame, hot_days: int = 14) -> DataFram
                  F.sum("budget_consumed").alias("budget_consumed"), F.sum("direct_sales").alias("direct_sales")))
 
 
-def write_tiers(tiers: DataFrame, out_dir: str) -> None:
-    """Hot tier partitioned by day and cold tier by week, as two outputs, each replaced
-    whole, so days that moved to the cold tier leave the hot one."""
-    for tier in ("hot", "cold"):
-        (tiers.where(F.col("tier") == tier).drop("tier").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("period_start").parquet(f"{out_dir.rstrip('/')}/{tier}"))
+TIER_KEY = ["advertiser", "keyword", "campaign_id"]
+TIER_SUMS = ["impressions", "clicks", "budget_consumed", "direct_sales"]
+TIER_ROWS = ("advertiser string, keyword string, campaign_id long, impressions long, clicks long, budget_consumed double, "
+             "direct_sales double, batch string")
+HOT_SCHEMA, COLD_SCHEMA = f"day date, {TIER_ROWS}", f"period_start date, {TIER_ROWS}"
+
+
+def write_tiers(daily: DataFrame, out_dir: str, batch: str, hot_days: int = 14) -> None:
+    """Add a batch of daily rows to the tiers under ``out_dir``: recent days by day, older ones by week.
+
+    Only the days of the batch and those that the last batch kept hot are read. Days that have aged since are
+    added to their week as partial sums of this batch; weeks written before are not touched. Batches are
+    ordered by name (a load day, say), and writing one again replaces what it wrote before.
+    """
+    spark, base = daily.sparkSession, out_dir.rstrip("/")
+    rows = daily.select("day", *TIER_KEY, *TIER_SUMS)
+    earlier = [b for b in written_batches(spark, base) if b < batch]
+    if earlier:
+        rows = rows.unionByName(spark.read.schema(HOT_SCHEMA).parquet(f"{base}/hot").where(F.col("batch") == earlier[-1]).select(rows.columns))
+    staged = scratch_path(spark, "tiers")
+    rows.write.parquet(staged)
+    tiers = ads_hot_cold_tiers(spark.read.parquet(staged), hot_days).withColumn("batch", F.lit(batch))
+    for tier, period in (("cold", "period_start"), ("hot", "day")):
+        tiers.where(F.col("tier") == tier).drop("tier").withColumnRenamed("period_start", period).hint("rebalance", period) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", period).parquet(f"{base}/{tier}")
+
+
+def written_batches(spark: SparkSession, out_dir: str) -> list[str]:
+    """Names of the batches in the hot tier; it is written last, so these are complete."""
+    if not exists(spark, f"{out_dir}/hot"):
+        return []
+    return sorted(r["batch"] for r in spark.read.schema("batch string").parquet(f"{out_dir}/hot").distinct().collect())
+
+
+def read_tiers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Both tiers as they are after the last batch."""
+    base = out_dir.rstrip("/")
+    hot = spark.read.schema(HOT_SCHEMA).parquet(f"{base}/hot").where(F.col("batch").isin(written_batches(spark, base)[-1:]))
+    cold = spark.read.schema(COLD_SCHEMA).parquet(f"{base}/cold").groupBy("period_start", *TIER_KEY).agg(*[F.sum(c).alias(c) for c in TIER_SUMS])
+    return hot.withColumnRenamed("day", "period_start").drop("batch").withColumn("tier", F.lit("hot")) \
+        .unionByName(cold.withColumn("tier", F.lit("cold"))).select("tier", "period_start", *TIER_KEY, *TIER_SUMS)
 
 
 ADS_MISSING_DAYS_SQL = """
@@ -263,7 +300,9 @@ def run_ads_cube(spark, data_dir):
 
 
 def run_ads_hot_cold_tiers(spark, data_dir):
-    return ads_hot_cold_tiers(run_ads_keyword_daily(spark, data_dir))
+    out = scratch_path(spark, "ads-tiers")
+    write_tiers(run_ads_keyword_daily(spark, data_dir), out, "all")
+    return read_tiers(spark, out)
 
 
 def run_ads_missing_days(spark, data_dir):

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.operators.grouping import null_safe_join
+from feeledger.session import scratch_path
+from feeledger.sinks.tables import write_daily_partitions
 from feeledger.sources import read_table
 
 # Manufacturer names of the retailer's own label; their MRP value is taken at selling price.
@@ -168,7 +170,10 @@ def sales_rows_with_ids(order_lines: DataFrame) -> DataFrame:
 
 
 def run_sales_daily(spark, data_dir):
-    return sales_daily(read_table(spark, data_dir, "order_lines"))
+    """Write the daily sales, one partition for each day, and read them back."""
+    sales, out = sales_daily(read_table(spark, data_dir, "order_lines")), scratch_path(spark, "sales-daily")
+    write_daily_partitions(sales, out)
+    return spark.read.schema(sales.schema).parquet(out).select(sales.columns)
 
 
 def run_city_order_totals(spark, data_dir):

@@ -105,8 +105,8 @@ def write_star(tables: dict[str, DataFrame], out_dir: str) -> None:
 
     def write(name: str, df: DataFrame) -> None:
         if name.startswith("fact_"):
-            # facts are daily aggregates, so one task per day is small: one file per day
-            df.repartition("day").write.mode("overwrite").option("compression", "zstd") \
+            # one file for each day, more for a day too large for one task
+            df.hint("rebalance", "day").write.mode("overwrite").option("compression", "zstd") \
                 .partitionBy("day").parquet(f"{base}/{name}")
         else:
             df.write.mode("overwrite").option("compression", "zstd").parquet(f"{base}/{name}")

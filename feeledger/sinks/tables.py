@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.session import scratch_path
+
 
 def write_table(df: DataFrame, out_dir: str, name: str, partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None, fmt: str = "parquet") -> str:
@@ -70,17 +72,16 @@ def write_days(df: DataFrame, path: str) -> list[str]:
     """Write a daily fact partitioned by day, replacing only the days it holds;
     return those days.
 
-    Daily facts are aggregates, so a day fits one task: one file per day.
-    The rows are kept for the duration of the write, so the days are listed
-    without computing the fact a second time.
+    Rows are brought together by day, and a day too large for one task is split by size into
+    several files. The rows are staged first, so listing their days does not compute the fact again.
     """
-    todo = df.repartition("day").persist()
-    try:
-        todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day") \
-            .parquet(path.rstrip("/"))
-        return sorted(r["day"].isoformat() for r in todo.select("day").distinct().collect())
-    finally:
-        todo.unpersist()
+    spark = df.sparkSession
+    staged = scratch_path(spark, "days")
+    df.write.parquet(staged)
+    todo = spark.read.schema(df.schema).parquet(staged)
+    todo.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day") \
+        .parquet(path.rstrip("/"))
+    return sorted(r["day"].isoformat() for r in todo.select("day").distinct().collect())
 
 
 def write_daily_partitions(df: DataFrame, path: str, rebuild: bool = False) -> list[str]:

@@ -1,7 +1,10 @@
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from feeledger.plans import ads, marketing
+from feeledger.sinks.tables import write_daily_partitions, write_days
 from oracle import assert_same, duck
 
 CASES = [
@@ -36,6 +39,43 @@ def test_tiers_add_up(spark, sf_dir):
     assert a[0] == b[0] and abs(a[1] - b[1]) < 1e-6
 
 
+def test_later_batch_moves_aged_days_into_their_weeks(spark, sf_dir, scratch):
+    k = ads.run_ads_keyword_daily(spark, sf_dir)
+    last = k.agg(F.max("day")).first()[0]
+    early = F.col("day") <= F.date_sub(F.lit(last), 9)
+    ads.write_tiers(k.where(early), scratch, "2024-09-21")
+    weeks = set(spark.read.parquet(f"{scratch}/cold").toPandas().period_start)
+    for _ in range(2):  # writing a batch again changes nothing
+        ads.write_tiers(k.where(~early), scratch, "2024-09-30")
+        got, want = ads.read_tiers(spark, scratch).toPandas(), ads.ads_hot_cold_tiers(k)
+        assert_same(want, got)
+    moved = spark.read.schema(ads.COLD_SCHEMA).parquet(f"{scratch}/cold").where("batch = '2024-09-30'").toPandas()
+    assert 0 < moved.period_start.nunique() <= 3 and len(weeks) > 3
+
+
+def test_days_are_written_once_and_again_on_request(spark, sf_dir, scratch):
+    sales = marketing.run_sales_daily(spark, sf_dir)
+    days = sales.select("day").distinct().count()
+    assert len(write_daily_partitions(sales.where("day < '2024-06-01'"), scratch)) < days
+    changed = sales.withColumn("gmv", F.lit(0.0))
+    assert len(write_daily_partitions(changed, scratch)) == days - sales.where("day < '2024-06-01'").select("day").distinct().count()
+    got = spark.read.parquet(scratch)
+    assert got.count() == sales.count() and got.where("gmv = 0 AND day < '2024-06-01'").count() == 0
+    assert len(write_daily_partitions(changed, scratch, rebuild=True)) == days
+    assert spark.read.parquet(scratch).where("gmv <> 0").count() == 0
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    # One made-up day with most of the rows.
+    rows = spark.range(400_000).selectExpr("CASE WHEN id % 50 = 0 THEN DATE'2024-05-01' ELSE DATE'2024-05-02' END AS day", "uuid() AS text")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_days(rows, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+    assert len(glob.glob(f"{scratch}/day=2024-05-02/*.parquet")) > 2 and spark.read.parquet(scratch).count() == 400_000
+
+
 def test_penetration_bounds(spark, sf_dir):
     p = marketing.run_cart_penetration(spark, sf_dir).toPandas()
     assert ((p["penetration"] > 0) & (p["penetration"] <= 1)).all()
