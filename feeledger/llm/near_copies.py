@@ -25,6 +25,8 @@ from feeledger.session import scratch_path
 from feeledger.sources.tables import read_table
 
 GROUPS = 32
+# Groups of the finer counts that tell apart documents which are nearly alike enough.
+FINE = 512
 # Points in a box of the tree.
 BOX = 32
 # Widespread shingles that are filed last; this bounds what every task is sent.
@@ -138,9 +140,12 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
 
-def group_counts(hashes: np.ndarray, each: int, least: int) -> bytes:
-    """Counts of one set in so many groups that each holds up to ``each`` shingles on average; a byte each, 255 for more."""
-    groups = max(least, 1 << int(len(hashes) // each).bit_length())
+def group_counts(hashes: np.ndarray, most: int) -> bytes:
+    """Counts of one set by group; a byte each, 255 for more.
+
+    There are about as many groups as shingles, up to ``most``; a very large set has groups of up to 64 on average.
+    """
+    groups = max(GROUPS, min(most, 1 << len(hashes).bit_length()), 1 << (len(hashes) // 64).bit_length())
     return np.minimum(np.bincount((hashes % np.uint64(groups)).astype(np.int64), minlength=groups), 255).astype(np.uint8).tobytes()
 
 
@@ -206,7 +211,7 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
                 lists = np.searchsorted(owner, np.arange(len(count) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(set_names(hashes, at)), pa.array(count),
-                     *(pa.array([group_counts(hashes[a:b], *detail) for a, b in zip(at[:-1], at[1:])], pa.binary()) for detail in ((64, GROUPS), (4, 16))),
+                     *(pa.array([group_counts(hashes[a:b], most) for a, b in zip(at[:-1], at[1:])], pa.binary()) for most in (GROUPS, FINE)),
                      pa.ListArray.from_arrays(pa.array(lists), pa.array(shingle.view(np.int64)))],
                     names=["doc", "set", "n_shingles", "counts", "fine", "filed"])
 
@@ -225,9 +230,9 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
     def key(*block: Column) -> Column:
         return F.when(F.col("members") > BLOCK, F.xxhash64("shingle", *block)).otherwise(F.col("shingle"))
 
-    def placed(members: DataFrame, *more: str) -> DataFrame:
+    def placed(members: DataFrame, counts: str, *more: str) -> DataFrame:
         """The members of each key beside each other, with their counts."""
-        return members.join(distinct.select("set", "n_shingles", "counts", F.slice("filed", 1, CARRIED).alias("carried")), "set") \
+        return members.join(distinct.select("set", "n_shingles", F.col(counts).alias("counts"), F.slice("filed", 1, CARRIED).alias("carried")), "set") \
             .select("key", "shingle", "set", "n_shingles", "counts", "carried", *more).repartition("key").sortWithinPartitions("key", "shingle")
 
     def search(batches: Iterator[pa.RecordBatch], grouped: bool = False) -> Iterator[pa.RecordBatch]:
@@ -298,7 +303,7 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
         return spark.read.parquet(f"{folder}/links-{step}")
 
     fine = distinct.select("set", "n_shingles", "fine")
-    rough = placed(meeting.withColumn("key", key(block))).mapInArrow(search, "a long, b long")
+    rough = placed(meeting.withColumn("key", key(block)), "counts").mapInArrow(search, "a long, b long")
     # The blocks of a very large group are tied together by its first and last member.
     huge = meeting.where(F.col("members") > BLOCK)
     ends = huge.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
@@ -306,7 +311,8 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
         .select(F.least("set", "end").alias("a"), F.greatest("set", "end").alias("b"))
     links = verified(rough.union(tied).distinct(), "first")
     # In a large tree every document has been compared with its likeliest partner only. Now that
-    # most of it is grouped, the pairs between different groups are few, and all are compared.
+    # most of it is grouped, all pairs between different groups are compared. Many of a family are almost
+    # alike enough; finer counts tell them apart where they are compared.
     large = meeting.where(F.col("members") > BOX)
     if large.isEmpty():
         return points_.select("doc", "set", "n_shingles"), links
@@ -318,7 +324,7 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
     other = F.explode(F.when(F.col("members") > BLOCK, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.lit(0))))
     rest = large.join(several.select("shingle"), "shingle", "left_semi").withColumn("other", other) \
         .withColumn("key", key(F.least(block, "other"), F.greatest(block, "other")))
-    more = verified(placed(rest, "top").mapInArrow(lambda batches: search(batches, True), "a long, b long").distinct(), "rest")
+    more = verified(placed(rest, "fine", "top").mapInArrow(lambda batches: search(batches, True), "a long, b long").distinct(), "rest")
     return points_.select("doc", "set", "n_shingles"), links.union(more)
 
 
