@@ -52,6 +52,12 @@ def test_clause_periods_hold_the_contract_of_every_day(spark, odd_dir):
         assert got == {k: (n, text if some else None) for k, (_, n, some, text) in want.items()}
 
 
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_clause_alignment_matches_sql(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(clauses.run_clause_alignment(spark, d), duck(d, clauses.CLAUSE_ALIGNMENT_SQL))
+
+
 def test_contract_detail_lists_every_term(spark, sf_dir):
     agreed = read_table(spark, sf_dir, "contract_master")
     rows = clauses.contract_detail(agreed).toPandas()
