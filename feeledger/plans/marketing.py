@@ -38,7 +38,7 @@ def sales_rows(order_lines: DataFrame, city_deny: Sequence[str] = ()) -> DataFra
             .select("order_id", F.to_date("created_at").alias("day"), F.col("outlet_city").alias("city"),
                     F.col("l0_category").alias("l0"), F.col("l1_category").alias("l1"),
                     F.col("l2_category").alias("l2"), _dash("manufacturer").alias("manufacturer"),
-                    _dash("brand").alias("brand"), "qty", "mrp", "selling_price"))
+                    _dash("brand").alias("brand"), "qty", "mrp", "selling_price", "manufacturer_id"))
 
 
 _SALES_ROWS_SQL = """
