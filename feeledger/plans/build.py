@@ -21,7 +21,7 @@ from feeledger.operators.notes import empty_notes, note_rows, union_notes
 from feeledger.plans import (cities, contracts, defects, kam, kpis, quality, recall, remarks, satellite)
 from feeledger.sinks import write_section_rows, write_table, write_tables
 from feeledger.sinks.tables import exists
-from feeledger.sources.tables import read_table, table_path
+from feeledger.sources.tables import read_table, find_table
 
 REQUIRED = {"fee_actuals": "Satellite fee actuals", "sat_cities": "Satellite city master"}
 OPTIONAL = {"complaint_returns": "Defective returns", "contract_master": "Contracts master",
@@ -167,12 +167,6 @@ BUILDERS = {"cities": build_cities, "sat": build_sat, "defects": build_defects,
             "recall": build_recall, "contracts": build_contracts}
 
 
-def _missing(data_dir: str, name: str) -> bool:
-    import os
-    p = table_path(data_dir, name)
-    return "://" not in p and not os.path.exists(p)
-
-
 def _missing_note(spark: SparkSession, section: str, name: str, required: bool) -> DataFrame:
     one = spark.range(1)
     level = "error" if required else "warning"
@@ -186,7 +180,7 @@ def _section(spark: SparkSession, data_dir: str, out_dir: str, section: str,
     """Write one section's tables; return its notes and key-value figures."""
     if section not in BUILDERS:
         raise ValueError(f"section must be one of {SECTIONS}")
-    missing = [n for n in SECTION_INPUTS[section] if _missing(data_dir, n)]
+    missing = [n for n in SECTION_INPUTS[section] if find_table(spark, data_dir, n) is None]
     no_kv = spark.createDataFrame([], "key string, value string")
     if missing:
         if any(n in REQUIRED for n in missing):
@@ -224,7 +218,7 @@ def provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dataset, file, size and rows of every file read by the build."""
     parts = []
     for name in [*REQUIRED, *OPTIONAL]:
-        if _missing(data_dir, name):
+        if find_table(spark, data_dir, name) is None:
             continue
         df = read_table(spark, data_dir, name)
         parts.append(df.select(F.lit(name).alias("dataset"), F.col("_metadata.file_path").alias("file"),
@@ -260,7 +254,7 @@ def full_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     write_table(provenance(spark, data_dir), out_dir, "_provenance")
     fee = read_table(spark, data_dir, "fee_actuals").select("src_file", F.to_date("insert_ds_ist").alias("day"))
     files = {"fee": fee}
-    if not _missing(data_dir, "recall_parts"):
+    if find_table(spark, data_dir, "recall_parts"):
         files["recall"] = read_table(spark, data_dir, "recall_parts").select(
             "src_file", F.to_date("duration").alias("day"))
     audit = quality.source_file_audit(files)
@@ -297,18 +291,18 @@ def headline_figures(spark: SparkSession, data_dir: str, work_dir: str | None =
     head = kpis.satellite_headline(master, satellite.city_stats(master, lines), satellite.satellite_cube(lines),
                                    satellite.satellite_daily(lines))
     parts.append(kpis.key_values(head).withColumn("section", F.lit("sat")))
-    if not _missing(data_dir, "recall_parts"):
+    if find_table(spark, data_dir, "recall_parts"):
         rl = recall.recall_lines(_read(spark, data_dir, "recall_parts"))
         m = recall.recall_month(rl)
         parts.append(kpis.recall_kpis(m, recall.recall_month_total(m), recall.recall_rate(rl))
                      .withColumn("section", F.lit("recall")))
-    if not _missing(data_dir, "contract_master"):
+    if find_table(spark, data_dir, "contract_master"):
         cm = _read(spark, data_dir, "contract_master")
         kc, km = kam.kam_contracts(cm), kam.kam_accrual(cm)
         parts.append(kpis.kam_kpis(kc, km, kam.kam_month_total(km)).withColumn("section", F.lit("kam")))
         c = contracts.contract_load(cm, check_duplicates=False)
         parts.append(kpis.contract_kpis(contracts.contract_list(c), c).withColumn("section", F.lit("contracts")))
-    if not _missing(data_dir, "complaint_returns"):
+    if find_table(spark, data_dir, "complaint_returns"):
         dl = defects.defect_lines(_read(spark, data_dir, "complaint_returns"), keep_remarks=True)
         plain = dl.drop("remarks")
         parts.append(kpis.defect_kpis(defects.defect_by_item(plain), defects.defect_by_manufacturer(plain),

@@ -15,13 +15,14 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feeledger.sources.files import files_named
+
 
 def conform(df: DataFrame, columns: Sequence[str], numeric: Sequence[str] = (), dates: Sequence[str] = (),
             stamp: dict[str, object] | None = None) -> DataFrame:
@@ -47,12 +48,10 @@ def empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 
 
 def read_by_keywords(spark: SparkSession, folder: str, keywords: Sequence[str]) -> DataFrame | None:
-    """Parquet files of ``folder`` whose names contain every keyword (case-insensitive), unioned by name."""
-    names = sorted(n for n in os.listdir(folder) if n.endswith(".parquet")
-                   and all(k.lower() in n.lower() for k in keywords))
-    if not names:
+    """Parquet files below ``folder`` whose names contain every keyword (case-insensitive), unioned by name."""
+    dfs = [spark.read.parquet(p) for p in files_named(spark, folder, keywords)]
+    if not dfs:
         return None
-    dfs = [spark.read.parquet(os.path.join(folder, n)) for n in names]
     out = dfs[0]
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)

@@ -13,23 +13,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.sources.files import list_files, path_exists
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of a dataset: a single ``name.parquet`` file or a folder ``name``."""
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Location of a dataset on any file system: ``name.parquet``, else a folder ``name``, else None."""
     base = data_dir.rstrip("/")
-    single = f"{base}/{name}.parquet"
-    if "://" in base:  # remote file systems: the single-file layout is the convention
-        return single
-    if os.path.exists(single):
-        return single
-    return f"{base}/{name}"
+    return next((p for p in (f"{base}/{name}.parquet", f"{base}/{name}") if path_exists(spark, p)), None)
 
 
-def _hive_partitioned(path: str) -> bool:
-    """True when a local folder holds ``key=value`` sub-folders (partition columns)."""
-    if "://" in path or not os.path.isdir(path):
-        return False
-    return any("=" in n for n in os.listdir(path) if not n.startswith(("_", ".")))
+def _hive_partitioned(spark: SparkSession, path: str) -> bool:
+    """True when a folder holds files in ``key=value`` sub-folders (partition columns)."""
+    below = F.substring_index("path", f"/{os.path.basename(path)}/", -1)
+    return not list_files(spark, path, glob="*.parquet").where(F.contains(below, F.lit("="))).isEmpty()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,9 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     read recursively; a folder partitioned as ``key=value`` keeps its
     partition columns.
     """
-    path = table_path(data_dir, name)
+    path = find_table(spark, data_dir, name) or f"{data_dir.rstrip('/')}/{name}.parquet"
     reader = spark.read
-    if not path.endswith(".parquet") and not _hive_partitioned(path):
+    if not path.endswith(".parquet") and not _hive_partitioned(spark, path):
         reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
 
