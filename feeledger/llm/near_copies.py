@@ -93,8 +93,7 @@ class CountTree:
 
     def pairs(self, groups: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
         """Each point with the points before it that may be alike: those of other ``groups``,
-        or without groups only the likeliest."""
-        groups = groups if groups is None else groups[self.order]
+        or without groups only the likeliest. Groups may be joined during the search."""
         for i in range(1, len(self.sizes)):
             one, size = self.counts[i], self.sizes[i]
             boxes = np.arange(i // BOX + 1)
@@ -103,7 +102,7 @@ class CountTree:
             near = (boxes[:, None] * BOX + np.arange(BOX)).ravel()
             near = near[near < i]
             if groups is not None:
-                near = near[groups[near] != groups[i]]
+                near = near[groups[self.order[near]] != groups[self.order[i]]]
             near = near[self.reach(self.counts[near], self.sizes[near], one, size)]
             if groups is None and len(near):
                 near = near[[np.argmax(np.minimum(self.counts[near], one).sum(axis=1) / (self.sizes[near] + size))]]
@@ -192,6 +191,87 @@ def may_be_alike(left: bytes, right: bytes, sizes: int, percent: int) -> bool:
     return (100 + percent) * shared >= percent * sizes
 
 
+def carried_lists(column: pa.Array) -> np.ndarray:
+    """The first filed shingles of each point in rows of one length, with fillers that meet no other."""
+    length = column.value_lengths().to_numpy()
+    carried = np.arange(len(column) * CARRIED).reshape(-1, CARRIED)
+    carried[np.arange(CARRIED) < length[:, None]] = column.flatten().to_numpy()
+    return carried
+
+
+def key_ranges(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of equal keys."""
+    heads = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return zip(heads.tolist(), np.append(heads[1:], len(keys)).tolist())
+
+
+def unsettled(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Members of a key whose counts allow that they are alike to a member of another group (``top``).
+
+    Each member comes once for a key, however many such partners it has.
+    """
+    for batch in texts.whole_groups(batches, "key"):
+        keys, shingle, sizes, top = (batch.column(c).to_numpy() for c in ("key", "shingle", "n_shingles", "top"))
+        stored, carried = Counts(batch.column("counts").to_pylist()), carried_lists(batch.column("carried"))
+        marked, held, pairs = np.zeros(len(keys), bool), [], 0
+
+        def mark() -> None:
+            a, b = (np.concatenate([h[k] for h in held]) for k in (0, 1))
+            for at in range(0, len(a), 100_000):
+                i, j = a[at:at + 100_000], b[at:at + 100_000]
+                both = (carried[i][:, :, None] == carried[j][:, None, :]).any(axis=2)
+                here = ~both.any(axis=1) | (carried[i, both.argmax(axis=1)] == shingle[i])  # else the pair meets under another shingle
+                i, j = i[here], j[here]
+                near = stored.reach(i, j, sizes, percent)
+                marked[i[near]] = marked[j[near]] = True
+
+        for head, end in key_ranges(keys):
+            for i, near in CountTree(stored.coarse[head:end], sizes[head:end], percent).pairs(top[head:end]):
+                near = near + head
+                if marked[head + i]:
+                    near = near[~marked[near]]
+                held.append((np.full(len(near), head + i), near))
+                pairs += len(near)
+                if pairs >= 100_000:
+                    mark()
+                    held, pairs = [], 0
+        if held:
+            mark()
+        yield batch.select(["key", "set", "top"]).filter(pa.array(marked))
+
+
+def joining_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that join all groups (``top``) of a key with alike members.
+
+    Members are compared by their shingles. Two groups that a link has joined are
+    one from then on, so a key has fewer links than members.
+    """
+    for batch in texts.whole_groups(batches, "key"):
+        names, top, lists = batch.column("set").to_numpy(), batch.column("top").to_numpy().copy(), batch.column("shingles")
+        sizes, hashes = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy().view(np.uint64)
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        links = []
+        for head, end in key_ranges(batch.column("key").to_numpy()):
+            size, first = sizes[head:end], at[head:end] - at[head]
+            different, code = np.unique(hashes[at[head]:at[end]], return_inverse=True)
+            owner = np.repeat(np.arange(end - head), size)
+            counts = np.bincount(owner * GROUPS + (different[code] % np.uint64(GROUPS)).astype(np.int64), minlength=(end - head) * GROUPS)
+            group, has = top[head:end], np.zeros(len(different), bool)
+            for i, near in CountTree(counts.reshape(-1, GROUPS), size, percent).pairs(group):
+                own = code[first[i]:first[i] + size[i]]
+                has[own] = True
+                starts = np.cumsum(size[near]) - size[near]
+                theirs = np.repeat(first[near] - starts, size[near]) + np.arange(size[near].sum())
+                shared = np.add.reduceat(has[code[theirs]].astype(np.int64), starts)
+                has[own] = False
+                alike = near[(100 + percent) * shared >= percent * (size[near] + size[i])]
+                others, one_of = np.unique(group[alike], return_index=True)
+                group[np.isin(group, others)] = group[i]
+                links += [(names[head + i], names[head + j]) for j in alike[one_of]]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
 def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Sets of the documents, and links between sets that are alike.
 
@@ -235,39 +315,33 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
         return members.join(distinct.select("set", "n_shingles", F.col(counts).alias("counts"), F.slice("filed", 1, CARRIED).alias("carried")), "set") \
             .select("key", "shingle", "set", "n_shingles", "counts", "carried", *more).repartition("key").sortWithinPartitions("key", "shingle")
 
-    def search(batches: Iterator[pa.RecordBatch], grouped: bool = False) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.whole_groups(batches, "key"):
             keys, shingle, names, sizes = (batch.column(c).to_numpy() for c in ("key", "shingle", "set", "n_shingles"))
-            stored = Counts(batch.column("counts").to_pylist())
+            stored, carried = Counts(batch.column("counts").to_pylist()), carried_lists(batch.column("carried"))
             counts = stored.coarse
-            lists = batch.column("carried")
-            length = lists.value_lengths().to_numpy()
-            carried = np.arange(len(names) * CARRIED).reshape(-1, CARRIED)  # fillers that meet no other
-            carried[np.arange(CARRIED) < length[:, None]] = lists.flatten().to_numpy()
             heads = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
             ends = np.append(heads[1:], len(shingle))
             end_of = np.repeat(ends, ends - heads)
             small = np.repeat(ends - heads <= BOX, ends - heads)
             found = []
-            for step in () if grouped else range(1, BOX):  # groups that fit in one box: neighbours at each distance
+            for step in range(1, BOX):  # groups that fit in one box: neighbours at each distance
                 i = np.flatnonzero(small & (np.arange(len(shingle)) + step < end_of))
                 if not len(i):
                     break
                 shared = np.minimum(counts[i], counts[i + step]).sum(axis=1)
                 found.append((near := i[shared * (100 + percent) >= percent * (sizes[i] + sizes[i + step])], near + step))
-            top = batch.column("top").to_numpy() if grouped else None
             for head, end in zip(heads, ends):
-                if grouped or end - head > BOX:
-                    of_group = top[head:end] if grouped else None
+                if end - head > BOX:
                     found += [(np.full(len(near), head + i), head + near) for i, near in
-                              CountTree(counts[head:end], sizes[head:end], percent).pairs(of_group)]
+                              CountTree(counts[head:end], sizes[head:end], percent).pairs()]
             i, j = (np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]) for k in (0, 1))
             for at in range(0, len(i), 100_000):
                 a, b = i[at:at + 100_000], j[at:at + 100_000]
                 both = (carried[a][:, :, None] == carried[b][:, None, :]).any(axis=2)
                 first = carried[a, both.argmax(axis=1)]
                 once = ~both.any(axis=1) | (first == shingle[a])  # else another common shingle reports the pair
-                once |= not grouped and end_of[a] - a > BOX
+                once |= end_of[a] - a > BOX
                 once[once] = stored.reach(a[once], b[once], sizes, percent)
                 a, b = names[a[once]], names[b[once]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
@@ -286,21 +360,25 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
             near = [may_be_alike(*x, percent) for x in zip(left, right, sizes)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    def verified(rough: DataFrame, step: str) -> DataFrame:
+    def shingles_of(sets: DataFrame, step: str) -> DataFrame:
+        """The shingles of each of the sets, made anew from one document that has it."""
+        wanted = sets.distinct().join(distinct.select("set", "doc"), "set")
+        docs.join(wanted.select("doc"), "doc", "left_semi").mapInArrow(contents, "set long, shingles array<long>") \
+            .write.parquet(f"{folder}/sets-{step}")
+        return spark.read.parquet(f"{folder}/sets-{step}")
+
+    def verified(rough: DataFrame) -> DataFrame:
         """Those of the pairs that are alike, first by fine counts and then by their shingles."""
         rough.join(fine.toDF("a", "size", "left"), "a").join(fine.toDF("b", "other", "right"), "b") \
             .select("a", "b", "left", "right", (F.col("size") + F.col("other")).alias("sizes")) \
-            .mapInArrow(narrow, "a long, b long").write.parquet(f"{folder}/pairs-{step}")
-        pairs = spark.read.parquet(f"{folder}/pairs-{step}")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(distinct.select("set", "doc"), "set")
-        docs.join(wanted.select("doc"), "doc", "left_semi").mapInArrow(contents, "set long, shingles array<long>") \
-            .write.parquet(f"{folder}/sets-{step}")
-        sets = spark.read.parquet(f"{folder}/sets-{step}")
+            .mapInArrow(narrow, "a long, b long").write.parquet(f"{folder}/pairs")
+        pairs = spark.read.parquet(f"{folder}/pairs")
+        sets = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("set")), "pairs")
         common = F.size(F.array_intersect("left", "right"))
         pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b") \
             .where((100 + percent) * common >= percent * (F.size("left") + F.size("right"))).select("a", "b") \
-            .write.parquet(f"{folder}/links-{step}")
-        return spark.read.parquet(f"{folder}/links-{step}")
+            .write.parquet(f"{folder}/links")
+        return spark.read.parquet(f"{folder}/links")
 
     fine = distinct.select("set", "n_shingles", "fine")
     rough = placed(meeting.withColumn("key", key(block)), "counts").mapInArrow(search, "a long, b long")
@@ -309,10 +387,10 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
     ends = huge.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
     tied = huge.join(ends, "shingle").select("set", F.explode(F.array("low", "high")).alias("end")).where("set <> end") \
         .select(F.least("set", "end").alias("a"), F.greatest("set", "end").alias("b"))
-    links = verified(rough.union(tied).distinct(), "first")
+    links = verified(rough.union(tied).distinct())
     # In a large tree every document has been compared with its likeliest partner only. Now that
-    # most of it is grouped, all pairs between different groups are compared. Many of a family are almost
-    # alike enough; finer counts tell them apart where they are compared.
+    # most of it is grouped, members of different groups are compared. Many of a family are almost alike
+    # enough; finer counts leave out most of those, and the shingles of the others decide where they meet.
     large = meeting.where(F.col("members") > BOX)
     if large.isEmpty():
         return points_.select("doc", "set", "n_shingles"), links
@@ -324,8 +402,14 @@ def alike_pairs(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
     other = F.explode(F.when(F.col("members") > BLOCK, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.lit(0))))
     rest = large.join(several.select("shingle"), "shingle", "left_semi").withColumn("other", other) \
         .withColumn("key", key(F.least(block, "other"), F.greatest(block, "other")))
-    more = verified(placed(rest, "fine", "top").mapInArrow(lambda batches: search(batches, True), "a long, b long").distinct(), "rest")
-    return points_.select("doc", "set", "n_shingles"), links.union(more)
+    placed(rest, "fine", "top").mapInArrow(lambda batches: unsettled(batches, percent), "key long, set long, top long") \
+        .write.parquet(f"{folder}/unsettled")
+    open_ = spark.read.parquet(f"{folder}/unsettled")
+    # Documents that share an id can give one set twice.
+    sets = shingles_of(open_.select("set"), "unsettled").dropDuplicates(["set"])
+    open_.join(sets, "set").repartition("key").sortWithinPartitions("key") \
+        .mapInArrow(lambda batches: joining_links(batches, percent), "a long, b long").write.parquet(f"{folder}/more")
+    return points_.select("doc", "set", "n_shingles"), links.union(spark.read.parquet(f"{folder}/more"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@ import random
 import re
 
 import corpus
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from feeledger.llm import near_copies
@@ -63,3 +65,18 @@ def test_odd_rows(spark, no_docs):
     assert sorted((str(r["row"]["doc_id"]), str(r["component_id"])) for r in got) == \
         [("1", "1"), ("1", "1"), ("2", "1"), ("3", "3"), ("4", "4"), ("None", "None"), ("None", "None")]
     assert near_copies.group_near_copies(no_docs).count() == 0
+
+
+def test_two_groups_are_joined_by_one_link():
+    """Of many alike members in two groups, each is named once and one link joins them."""
+    sets = [[*range(100), 1000 + i] for i in range(40)]
+    n = len(sets)
+    hashes = np.array(sets, np.uint64)
+    rows = pa.RecordBatch.from_pydict({
+        "key": [7] * n, "shingle": [0] * n, "set": list(range(n)), "n_shingles": [101] * n, "top": [i % 2 for i in range(n)],
+        "counts": [near_copies.group_counts(h, near_copies.FINE) for h in hashes], "carried": [s[:near_copies.CARRIED] for s in sets],
+        "shingles": sets})
+    named = list(near_copies.unsettled([rows], 80))
+    assert sorted(s for b in named for s in b.column("set").to_pylist()) == list(range(n))
+    assert sum(b.num_rows for b in near_copies.joining_links([rows], 80)) == 1
+    assert sum(b.num_rows for b in near_copies.joining_links([rows], 99)) == 0
