@@ -284,10 +284,8 @@ def headline_figures(spark: SparkSession, data_dir: str, work_dir: str | None =
     master = cities.city_master(_read(spark, data_dir, "sat_cities"))
     lines = cities.fee_lines_wide(_read(spark, data_dir, "fee_actuals"), master)
     if work_dir is not None:
-        path = f"{work_dir.rstrip('/')}/fee_lines"
-        write_table(lines.withColumn("month_date", F.trunc("day", "month")), work_dir, "fee_lines",
-                    partition_by=["month_date"])
-        lines = spark.read.parquet(path).drop("month_date")
+        # Every figure reads all months. Month partitions would only have the wide lines sorted before they are written.
+        lines = spark.read.parquet(write_table(lines, work_dir, "fee_lines"))
     head = kpis.satellite_headline(master, satellite.city_stats(master, lines), satellite.satellite_cube(lines),
                                    satellite.satellite_daily(lines))
     parts.append(kpis.key_values(head).withColumn("section", F.lit("sat")))

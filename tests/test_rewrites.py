@@ -1,8 +1,9 @@
 import datetime as dt
+import os
 
 import pytest
 
-from feeledger.plans import backfill
+from feeledger.plans import backfill, build
 from feeledger.sinks import tables
 
 
@@ -21,3 +22,8 @@ def test_backfill_remembers_sources_finished_before_a_stop(spark, scratch):
     log = backfill.backfill(spark, {"one": good, "two": good}, scratch, day, days=3).collect()
     assert {(r["source"], r["action"]) for r in log} == {("one", "skipped"), ("two", "written")}
     assert {r["action"] for r in backfill.backfill(spark, {"two": good}, scratch, day, days=3).collect()} == {"skipped"}
+
+
+def test_headline_figures_do_not_sort_the_lines_by_month(spark, tiny_dir, scratch):
+    build.headline_figures(spark, tiny_dir, scratch)
+    assert not [p for p in os.listdir(f"{scratch}/fee_lines") if p.startswith("month_date=")]
