@@ -11,6 +11,7 @@ missing skip their section with a note instead of failing the build.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feeledger.operators.notes import empty_notes, note_rows, union_notes
 from feeledger.plans import (cities, contracts, defects, kam, kpis, quality, recall, remarks, satellite)
+from feeledger.session import work_root
 from feeledger.sinks import write_section_rows, write_table, write_tables
 from feeledger.sinks.tables import exists
 from feeledger.sources.tables import read_table, find_table
@@ -100,7 +102,9 @@ def build_defects(spark, data_dir, out_dir) -> SectionResult:
     with_remarks = defects.defect_lines(raw, keep_remarks=True)
     write_table(with_remarks.drop("remarks"), out_dir, "def_line")
     lines = spark.read.parquet(f"{out_dir}/def_line")
-    term_rows = remarks.terms(remarks.tokenize(with_remarks))
+    # Two tables count the terms. Cleaning the remarks costs most of the section, so it is done once.
+    work = f"{work_root(spark)}/remarks-{uuid.uuid4().hex[:10]}"
+    term_rows = spark.read.parquet(write_table(remarks.terms(remarks.tokenize(with_remarks)), work, "terms"))
     tables = {
         "def_item": defects.defect_by_item(lines), "def_item_type": defects.defect_by_item_type(lines),
         "def_mfr": defects.defect_by_manufacturer(lines),
@@ -311,8 +315,6 @@ def headline_figures(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    from feeledger.session import work_root
-    import uuid
     return full_build(spark, data_dir, f"{work_root(spark)}/build-{uuid.uuid4().hex[:10]}")
 
 
@@ -320,8 +322,6 @@ def run_section_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cities, contracts and recall sections, then rebuild recall
     alone; returns every section's notes and figures, so the untouched
     sections can be compared with the first build."""
-    from feeledger.session import work_root
-    import uuid
     out = f"{work_root(spark)}/build-{uuid.uuid4().hex[:10]}"
     for section in ("cities", "contracts", "recall"):
         rebuild(spark, data_dir, out, section, keep_going=True)
@@ -333,8 +333,6 @@ def run_section_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    from feeledger.session import work_root
-    import uuid
     return headline_figures(spark, data_dir, f"{work_root(spark)}/figures-{uuid.uuid4().hex[:10]}")
 
 

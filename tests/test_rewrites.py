@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from feeledger.plans import backfill, build
+from feeledger.plans import backfill, build, remarks
 from feeledger.sinks import tables
 
 
@@ -27,3 +27,13 @@ def test_backfill_remembers_sources_finished_before_a_stop(spark, scratch):
 def test_headline_figures_do_not_sort_the_lines_by_month(spark, tiny_dir, scratch):
     build.headline_figures(spark, tiny_dir, scratch)
     assert not [p for p in os.listdir(f"{scratch}/fee_lines") if p.startswith("month_date=")]
+
+
+def test_remarks_are_cleaned_once_for_both_term_tables(spark, tiny_dir, scratch, monkeypatch):
+    read = []
+    for name in ("defect_terms", "defect_type_terms"):
+        make = getattr(remarks, name)
+        monkeypatch.setattr(remarks, name, lambda rows, make=make: read.append(rows.inputFiles()) or make(rows))
+    build.build_defects(spark, tiny_dir, scratch)
+    assert len(read) == 2 and read[0] == read[1]
+    assert not [f for f in read[0] if "complaint_returns" in f]
