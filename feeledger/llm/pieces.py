@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 KNOWN_WORDS = 300_000
 # Words up to this many bytes are searched together, longer ones one by one.
 LONG_WORD = 48
+# Bytes of new words searched at once; each takes a few hundred bytes of memory.
+SEARCH_BYTES = 1 << 17
 # Cells of the trie that are searched at once for a free place.
 STRIDE = 1024
 # How far below the worst piece a character without a piece scores.
@@ -222,7 +224,10 @@ class Encoder:
             self.known = {}
         new = list(set(chain.from_iterable(s for s in split if s)).difference(self.known))
         plain = [w for w in new if SPACE not in w]
-        self.known.update(zip(plain, encode_words(self.vocabulary, [w.encode() for w in plain])))
+        words = [w.encode() for w in plain]
+        cuts = np.flatnonzero(np.diff(np.cumsum([len(w) for w in words]) // SEARCH_BYTES)) + 1
+        for a, b in pairwise([0, *cuts.tolist(), len(words)]):
+            self.known.update(zip(plain[a:b], encode_words(self.vocabulary, words[a:b])))
         # A space mark that stands in the text itself is kept as bytes, apart from real spaces.
         mark = np.array([self.vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
         for word in set(new).difference(plain):

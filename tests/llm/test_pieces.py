@@ -48,3 +48,12 @@ def test_round_trip_of_documents(spark, docs, no_docs):
         assert r["decoded"] == r["row"]["text"]
         assert (r["piece_ids"] is None) == (r["row"]["text"] is None)
     assert pieces.encode_documents(no_docs, path).count() == 0
+
+
+def test_many_new_words_are_searched_in_portions(small, monkeypatch):
+    sizes, search = [], pieces.encode_words
+    monkeypatch.setattr(pieces, "encode_words", lambda v, words: sizes.append(sum(map(len, words))) or search(v, words))
+    text = " ".join(f"ab{i}" for i in range(60_000))
+    encoder = pieces.Encoder(small)
+    assert encoder.decode(encoder.encode([text])[0]) == text
+    assert max(sizes) < pieces.SEARCH_BYTES + 10 and sum(sizes) == len(text) + 1
