fee_actuals_clean: move each fee line once to find its copies

Symptom: Cleaning the fee lines shuffled the full rows twice, 698 MB for a table of 0.04 GB.
Evidence: Counting equal rows dealt them out by all columns, then the window dealt the same rows out again without the source file: 349 MB each. Only 3,388 of 2,425,900 rows were combined before the first shuffle.
Fix: Rows go straight to the task that compares their group, and one sort gives both counts and the kept row. Rows of very frequent lines are still counted before they move, so a line that was delivered very often makes no task slow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1288 -> 1034 s, shuffle 7.08 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.56 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 885 -> 185 MB; at 6 GB of input CPU 6437 -> 4733 s, shuffle 43.14 -> 20.74 GB, spill 14.89 -> 0.00 GB, read 17.76 -> 19.18 GB, longest task 70 -> 49 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 1123 -> 971 s, shuffle 7.00 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.43 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 885 -> 185 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feeledger.operators.grouping import split_frequent
+
 
 def mark_copies(df: DataFrame, source: str, avoided: Column) -> DataFrame:
     """Group rows that agree in every column but ``source`` and choose one source for each group.
@@ -13,13 +15,28 @@ def mark_copies(df: DataFrame, source: str, avoided: Column) -> DataFrame:
     ``copies`` (rows of its whole group) and ``kept`` (true for one row of each group). A source for which
     ``avoided`` is false is preferred, then the smallest. NULL equals NULL, and text is compared exactly.
 
-    Repeated rows are counted before the shuffle, so a row that was delivered very often is no hot group.
+    All rows of a group move once, to be sorted and counted together. Groups with very many rows are kept apart:
+    their repeated rows are counted before they move, so a row that was delivered very often is no hot group.
     """
-    once = df.groupBy(*df.columns).agg(F.count("*").alias("rows"))
+    numbers = [c for c, kind in df.dtypes if kind in ("double", "float")]
+    # Rows are dealt out by the other columns: a window would deal them out again after such numbers.
+    texts = [c for c in df.columns if c not in (source, *numbers)]
     group = Window.partitionBy(*[c for c in df.columns if c != source])
-    return once.withColumns({
-        "copies": F.sum("rows").over(group),
-        "kept": F.row_number().over(group.orderBy(avoided.asc_nulls_first(), F.col(source).asc_nulls_last())) == 1})
+    by_source = group.orderBy(avoided.asc_nulls_first(), F.col(source).asc_nulls_last())
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return (rows.withColumns({
+            "copies": F.sum("rows").over(by_source.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "rows": F.sum("rows").over(by_source.rangeBetween(Window.currentRow, Window.currentRow)),
+            "_place": F.rank().over(by_source), "_number": F.row_number().over(by_source)})
+            .where("_number = _place")
+            .select(*df.columns, "rows", "copies", (F.col("_place") == 1).alias("kept")))
+
+    usual, frequent = split_frequent(df, texts)
+    # Grouping turns -0.0 into 0.0; adding 0.0 does the same for the rows that are not grouped.
+    plain = usual.withColumns({c: (F.col(c) + F.lit(0.0)).cast(df.schema[c].dataType) for c in numbers})
+    return marked(plain.repartition(*texts).withColumn("rows", F.lit(1).cast("long"))).unionByName(
+        marked(frequent.groupBy(*df.columns).agg(F.count("*").alias("rows"))))
 
 
 def distinct_lines(lines: DataFrame, key: list[str], columns: list[str]) -> DataFrame:

@@ -35,6 +35,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def split_frequent(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` in two parts: those with usual ``keys``, and those whose keys have very many rows.
+
+    Usual rows can be dealt out by their keys as they are. Frequent keys have more rows than an even share of a
+    shuffle partition and would make a task slow, so their rows are best combined before they move. Rows are
+    counted by a hash of the keys, so few counts are compared however many keys there are; a usual key that
+    shares its hash with a frequent one goes with it.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(*keys), F.lit(16 * tasks))
+    counts = df.groupBy(part.alias("part")).count()
+    total = counts.agg(F.sum("count").alias("total"))
+    frequent = [r["part"] for r in counts.join(total, F.col("count") * tasks > F.col("total")).select("part").collect()]
+    return df.where(~part.isin(frequent)), df.where(part.isin(frequent))
+
+
 def round2(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.round(col, 2)

@@ -2,7 +2,9 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from feeledger.operators.copies import mark_copies
 from feeledger.plans import clauses, drilldowns, fee_copies, kam
 from feeledger.plans.cities import load_lines
 from feeledger.plans.contract_import import import_contract_export
@@ -25,6 +27,28 @@ def test_clean_fee_lines_match_sql_and_removed_rows_add_up(spark, sf_dir, odd_di
     assert again.where("copies > 1").count() == 0 and again.drop("copies").exceptAll(clean.drop("copies")).count() == 0
 
 
+def test_copies_of_usual_and_very_frequent_rows_are_marked_alike(spark):
+    few = [("a", 1.0, "x"), ("a", 1.0, "x"), ("a", 1.0, "w-late"), ("a", 2.0, "x"), (None, None, "y"), (None, None, None),
+           ("b", -0.0, "x-late"), ("b", 0.0, "y-late"), ("c", 5.0, None)]
+    want = {("a", 1.0, "x", 2, 3, True), ("a", 1.0, "w-late", 1, 3, False), ("a", 2.0, "x", 1, 1, True),
+            (None, None, None, 1, 2, True), (None, None, "y", 1, 2, False),
+            ("b", 0.0, "x-late", 1, 2, True), ("b", 0.0, "y-late", 1, 2, False), ("c", 5.0, None, 1, 1, True)}
+    other = [(f"n{i}", float(i), "x") for i in range(2000)]
+    for rows, more in ((few, set()), (few + other, {(*r, 1, 1, True) for r in other}),
+                       (few + other + 900 * [("hot", 1.0, "x")] + [("hot", 1.0, "v")],
+                        {(*r, 1, 1, True) for r in other} | {("hot", 1.0, "v", 1, 901, True), ("hot", 1.0, "x", 900, 901, False)})):
+        marked = mark_copies(spark.createDataFrame(rows, "name string, fee double, file string"), "file", F.contains("file", F.lit("late")))
+        got = [tuple(r) for r in marked.collect()]
+        assert len(got) == len(set(got)) and set(got) == want | more
+        assert "-0.0" not in str(got)
+
+
+def test_rows_move_once_to_be_marked(spark):
+    lines = spark.range(5000).selectExpr("concat('line ', id) AS name", "id / 2 AS fee", "'x' AS file")
+    plan = mark_copies(lines, "file", F.contains("file", F.lit("late")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_clause_periods_hold_the_contract_of_every_day(spark, odd_dir):
     agreed = pd.read_parquet(f"{odd_dir}/contract_master.parquet")
     periods = clauses.run_clause_periods(spark, odd_dir).toPandas()
