@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.operators.grouping import null_safe_join
+from feeledger.operators.grouping import null_safe_join, split_frequent, sums_and_distinct
 from feeledger.session import scratch_path
 from feeledger.sinks.tables import write_daily_partitions
 from feeledger.sources import read_table
@@ -59,14 +59,27 @@ FROM s GROUP BY ALL
 
 
 def sales_daily(order_lines: DataFrame, own_label: Sequence[str] = OWN_LABEL_MANUFACTURERS,
-                city_deny: Sequence[str] = ()) -> DataFrame:
+                city_deny: Sequence[str] = (), together: bool = False) -> DataFrame:
+    """``together`` states that the lines of a day, city and category path lie in one partition."""
     s = sales_rows(order_lines, city_deny)
     own = F.col("manufacturer").isin(*own_label) if own_label else F.lit(False)
     unit = F.when(own, F.col("selling_price")).otherwise(F.col("mrp"))
-    return (s.groupBy("day", "city", *PATH, "manufacturer", "brand")
-            .agg(F.sum("qty").alias("qty"), F.sum(unit * F.col("qty")).alias("mrp_value"),
-                 F.sum(F.col("selling_price") * F.col("qty")).alias("gmv"),
-                 F.countDistinct("order_id").alias("brand_orders")))
+    sums = {"qty": F.col("qty"), "mrp_value": unit * F.col("qty"), "gmv": F.col("selling_price") * F.col("qty")}
+    return sums_and_distinct(s, ["day", "city", *PATH, "manufacturer", "brand"], sums, "order_id", "brand_orders", together)
+
+
+def _day_and_path() -> list[Column]:
+    """What an order line shares with the others of its day, city and category path."""
+    return [F.to_date("created_at"), *map(F.col, ("outlet_city", "l0_category", "l1_category", "l2_category"))]
+
+
+def sales_in_day_order(order_lines: DataFrame) -> DataFrame:
+    """``sales_daily`` with the rows of a day close together, to be written by day.
+
+    Order lines move once: they are put in the order of their days, and added up and written where they lie.
+    """
+    usual, frequent = split_frequent(order_lines, _day_and_path())
+    return sales_daily(usual.repartitionByRange(*_day_and_path()), together=True).unionByName(sales_daily(frequent))
 
 
 CITY_ORDER_TOTALS_SQL = f"""WITH s AS ({_SALES_ROWS_SQL})
@@ -171,8 +184,8 @@ def sales_rows_with_ids(order_lines: DataFrame) -> DataFrame:
 
 def run_sales_daily(spark, data_dir):
     """Write the daily sales, one partition for each day, and read them back."""
-    sales, out = sales_daily(read_table(spark, data_dir, "order_lines")), scratch_path(spark, "sales-daily")
-    write_daily_partitions(sales, out)
+    sales, out = sales_in_day_order(read_table(spark, data_dir, "order_lines")), scratch_path(spark, "sales-daily")
+    write_daily_partitions(sales, out, by_day=True)
     return spark.read.schema(sales.schema).parquet(out).select(sales.columns)
 
 

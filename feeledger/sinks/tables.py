@@ -68,24 +68,26 @@ def written_days(spark: SparkSession, path: str) -> list[str]:
     return sorted({r["day"].isoformat() for r in done.select("day").distinct().collect()})
 
 
-def write_days(df: DataFrame, path: str) -> list[str]:
+def write_days(df: DataFrame, path: str, by_day: bool = False) -> list[str]:
     """Write a daily fact partitioned by day, replacing only the days it holds;
     return those days.
 
     Rows are brought together by day, and a day too large for one task is split by size into
-    several files. The rows are staged first, so listing their days does not compute the fact again.
+    several files. With ``by_day`` they lie together by day already and stay where they are.
+    The rows are staged first, so listing their days does not compute the fact again.
     """
     spark = df.sparkSession
     staged = scratch_path(spark, "days")
     df.write.parquet(staged)
     todo = spark.read.schema(df.schema).parquet(staged)
-    todo.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day") \
-        .parquet(path.rstrip("/"))
+    (todo if by_day else todo.hint("rebalance", "day")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path.rstrip("/"))
     return sorted(r["day"].isoformat() for r in todo.select("day").distinct().collect())
 
 
-def write_daily_partitions(df: DataFrame, path: str, rebuild: bool = False) -> list[str]:
+def write_daily_partitions(df: DataFrame, path: str, rebuild: bool = False, by_day: bool = False) -> list[str]:
     """Write a day-partitioned fact, skipping days already written unless ``rebuild``.
+    ``by_day`` states that its rows lie together by day, see ``write_days``.
 
     Days are recorded as finished only after the write job commits, so an
     interrupted run is redone for exactly the unfinished days.
@@ -94,7 +96,7 @@ def write_daily_partitions(df: DataFrame, path: str, rebuild: bool = False) -> l
     base = path.rstrip("/")
     done = [] if rebuild else written_days(spark, base)
     todo = df.where(~F.col("day").cast("string").isin(*done)) if done else df
-    new_days = write_days(todo, base)
+    new_days = write_days(todo, base, by_day)
     if new_days:
         import datetime as _dt
         rows = [(_dt.date.fromisoformat(d),) for d in new_days]

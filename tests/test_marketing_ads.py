@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeledger.plans import ads, marketing
+from feeledger.operators.grouping import sums_and_distinct
 from feeledger.sinks.tables import write_daily_partitions, write_days
+from feeledger.sources import read_table
 from oracle import assert_same, duck
 
 CASES = [
@@ -76,6 +78,28 @@ def test_a_large_day_is_written_by_several_tasks(spark, scratch):
     assert len(glob.glob(f"{scratch}/day=2024-05-02/*.parquet")) > 2 and spark.read.parquet(scratch).count() == 400_000
 
 
+def test_sorted_rows_give_the_same_sums_and_distinct_counts(spark):
+    rows = spark.createDataFrame(
+        [("a", None, 1, 2.0), ("a", None, 1, 3.0), ("a", None, 2, None), ("a", "x", 2, 1.0), (None, None, None, 4.0),
+         (None, None, 7, 1.0), ("b", "", None, None)], "city string, brand string, order_id long, qty double")
+    got = [{tuple(r) for r in sums_and_distinct(rows, ["city", "brand"], {"qty": F.col("qty")}, "order_id", "orders", together).collect()}
+           for together in (False, True)]
+    assert got[0] == got[1] == {("a", None, 5.0, 2), ("a", "x", 1.0, 1), (None, None, 5.0, 1), ("b", "", None, 0)}
+
+
+def test_daily_sales_move_once_and_lie_by_day(spark, sf_dir, scratch):
+    lines = read_table(spark, sf_dir, "order_lines")
+    sales = marketing.sales_in_day_order(lines)
+    assert sales._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same(sales, marketing.sales_daily(lines).toPandas())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        days = write_days(sales, scratch, by_day=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{scratch}/day=*/*.parquet")) < len(days) + 8 and spark.read.parquet(scratch).count() == sales.count()
+
+
 def test_penetration_bounds(spark, sf_dir):
     p = marketing.run_cart_penetration(spark, sf_dir).toPandas()
     assert ((p["penetration"] > 0) & (p["penetration"] <= 1)).all()
