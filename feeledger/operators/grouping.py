cart_penetration: count and join orders where the lines lie

Symptom: Cart penetration shuffled 125 MB for order lines of 0.02 GB.
Evidence: Six shuffles of nearly as many rows each: two for the orders of each brand, two for the orders of each city, and two more for the join, which compared keys in a form that the counts were not dealt out by.
Fix: Order lines are dealt out by day, city and category path. Each task then sorts its lines, counts both kinds of orders and joins the counts. Lines with a missing key, and keys with very many lines, are still counted and joined the old way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 291 -> 246 s, shuffle 1.19 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.25 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 747 -> 660 s, shuffle 6.55 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.51 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 255 -> 242 s, shuffle 1.19 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.25 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,31 +25,38 @@ def top_category(df: DataFrame, keys: Sequence[str], category: str, out: str,
         F.min(F.struct((-F.col("_w")).alias("n"), F.col(category).alias("c")))["c"].alias(out))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on keys where NULL equals NULL; the key columns of the left side are kept."""
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", filled: bool = False) -> DataFrame:
+    """Join on keys where NULL equals NULL; the key columns of the left side are kept.
+
+    ``filled`` states that no key is NULL. Keys are then compared plainly, and rows that are dealt out by them stay
+    where they are.
+    """
     r = right
     for k in keys:
         r = r.withColumnRenamed(k, f"__r_{k}")
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        c = left[k] == r[f"__r_{k}"] if filled else left[k].eqNullSafe(r[f"__r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def split_frequent(df: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+def split_frequent(df: DataFrame, keys: Sequence[str | Column], filled: bool = False) -> tuple[DataFrame, DataFrame]:
     """The rows of ``df`` in two parts: those with usual ``keys``, and those whose keys have very many rows.
 
     Usual rows can be dealt out by their keys as they are. Frequent keys have more rows than an even share of a
     shuffle partition and would make a task slow, so their rows are best combined before they move. Rows are
     counted by a hash of the keys, so few counts are compared however many keys there are; a usual key that
-    shares its hash with a frequent one goes with it.
+    shares its hash with a frequent one goes with it. With ``filled``, so do rows that have a NULL in their keys.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod(F.xxhash64(*keys), F.lit(16 * tasks))
+    if filled:
+        part = F.when(reduce(or_, map(F.isnull, keys)), F.lit(-1)).otherwise(part)
     counts = df.groupBy(part.alias("part")).count()
     total = counts.agg(F.sum("count").alias("total"))
-    frequent = [r["part"] for r in counts.join(total, F.col("count") * tasks > F.col("total")).select("part").collect()]
+    apart = (F.col("count") * tasks > F.col("total")) | (F.col("part") < 0)
+    frequent = [r["part"] for r in counts.join(total, apart).select("part").collect()]
     return df.where(~part.isin(frequent)), df.where(part.isin(frequent))
 
 

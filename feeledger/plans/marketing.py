@@ -87,9 +87,9 @@ SELECT day, city, l0, l1, l2, count(DISTINCT order_id) AS city_orders FROM s GRO
 """
 
 
-def city_order_totals(order_lines: DataFrame, city_deny: Sequence[str] = ()) -> DataFrame:
-    return (sales_rows(order_lines, city_deny).groupBy("day", "city", *PATH)
-            .agg(F.countDistinct("order_id").alias("city_orders")))
+def city_order_totals(order_lines: DataFrame, city_deny: Sequence[str] = (), together: bool = False) -> DataFrame:
+    """``together`` as in ``sales_daily``."""
+    return sums_and_distinct(sales_rows(order_lines, city_deny), ["day", "city", *PATH], {}, "order_id", "city_orders", together)
 
 
 CART_PENETRATION_SQL = f"""WITH sd AS ({SALES_DAILY_SQL}), ct AS ({CITY_ORDER_TOTALS_SQL})
@@ -100,13 +100,27 @@ FROM sd JOIN ct ON sd.day = ct.day AND sd.city IS NOT DISTINCT FROM ct.city AND
 """
 
 
-def cart_penetration(daily: DataFrame, totals: DataFrame) -> DataFrame:
-    """Share of a city's category-path orders that contain the manufacturer and brand."""
-    j = null_safe_join(daily, totals, ["day", "city", *PATH], how="inner")
+def cart_penetration(daily: DataFrame, totals: DataFrame, filled: bool = False) -> DataFrame:
+    """Share of a city's category-path orders that contain the manufacturer and brand.
+
+    ``filled`` states that day, city and category path are never NULL.
+    """
+    j = null_safe_join(daily, totals, ["day", "city", *PATH], how="inner", filled=filled)
     return j.select("day", "city", *PATH, "manufacturer", "brand", "brand_orders", "city_orders",
                     (F.col("brand_orders") / F.col("city_orders")).alias("penetration"))
 
 
+def penetration_of_lines(order_lines: DataFrame) -> DataFrame:
+    """``cart_penetration`` of order lines.
+
+    Lines are dealt out by day, city and category path, and both counts are made and joined where they lie.
+    """
+    usual, others = split_frequent(order_lines, _day_and_path(), filled=True)
+    usual = usual.repartition(*_day_and_path())
+    return cart_penetration(sales_daily(usual, together=True), city_order_totals(usual, together=True), filled=True).unionByName(
+        cart_penetration(sales_daily(others), city_order_totals(others)))
+
+
 PRODUCTS_SNAPSHOT_SQL = """
 WITH l AS (SELECT * FROM order_lines
            QUALIFY row_number() OVER (PARTITION BY product_id
@@ -195,7 +209,7 @@ def run_city_order_totals(spark, data_dir):
 
 def run_cart_penetration(spark, data_dir):
     ol = read_table(spark, data_dir, "order_lines")
-    return cart_penetration(sales_daily(ol), city_order_totals(ol))
+    return penetration_of_lines(ol)
 
 
 def run_products_snapshot(spark, data_dir):

@@ -100,6 +100,23 @@ def test_daily_sales_move_once_and_lie_by_day(spark, sf_dir, scratch):
     assert len(glob.glob(f"{scratch}/day=*/*.parquet")) < len(days) + 8 and spark.read.parquet(scratch).count() == sales.count()
 
 
+def test_penetration_is_counted_and_joined_where_lines_lie(spark, sf_dir):
+    lines = read_table(spark, sf_dir, "order_lines").where("outlet_city IS NOT NULL AND l2_category IS NOT NULL")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert marketing.penetration_of_lines(lines)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Made-up gaps in the keys, and one day, city and path with a third of the orders.
+    odd = lines.withColumns({"outlet_city": F.expr("CASE WHEN order_id % 7 = 0 THEN NULL WHEN order_id % 7 = 1 THEN '' WHEN order_id % 3 = 0 THEN 'one' ELSE outlet_city END"),
+                             "l2_category": F.expr("CASE WHEN order_id % 5 = 0 THEN NULL WHEN order_id % 3 = 0 THEN 'one' ELSE l2_category END"),
+                             "created_at": F.expr("CASE WHEN order_id % 11 = 0 THEN NULL WHEN order_id % 3 = 0 THEN TIMESTAMP_NTZ'2024-07-01 10:00:00' ELSE created_at END"),
+                             **{c: F.expr(f"CASE WHEN order_id % 3 = 0 THEN 'one' ELSE {c} END") for c in ("l0_category", "l1_category")}})
+    want = marketing.cart_penetration(marketing.sales_daily(odd), marketing.city_order_totals(odd)).toPandas()
+    assert want.city.isna().any() and want.day.isna().any()
+    assert_same(marketing.penetration_of_lines(odd), want)
+
+
 def test_penetration_bounds(spark, sf_dir):
     p = marketing.run_cart_penetration(spark, sf_dir).toPandas()
     assert ((p["penetration"] > 0) & (p["penetration"] <= 1)).all()
